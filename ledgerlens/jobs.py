@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import credit, fraud
+from ledgerlens.operators import analytics, credit, fraud, reports
 from ledgerlens.session import prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
@@ -79,3 +79,97 @@ def fraud_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_risk_dashboard(spark: SparkSession, path: str) -> DataFrame:
     return fraud.customer_risk_dashboard(_ledger(spark, path))
+
+
+# customer and cash-flow analytics
+def expense_ratio_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.expense_ratio_ranking(_ledger(spark, path))
+
+
+def overspend_months(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.overspend_months(_ledger(spark, path))
+
+
+def net_worth_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.net_worth_ranking(_ledger(spark, path))
+
+
+def approx_net_worth_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_net_worth_percentiles(_ledger(spark, path))
+
+
+def loan_delinquency(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.loan_delinquency(_ledger(spark, path))
+
+
+def category_growth(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.category_growth(_ledger(spark, path))
+
+
+def monthly_trends(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_trends(_ledger(spark, path))
+
+
+def portfolio_cash_flow(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.portfolio_cash_flow(_ledger(spark, path))
+
+
+def savings_projections(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.savings_projections(_ledger(spark, path))
+
+
+def customer_segments(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_segments(_ledger(spark, path))
+
+
+def customer_segments_weighted(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_segments_weighted(_ledger(spark, path))
+
+
+# dashboard datasets
+def top_credit_scores(spark: SparkSession, path: str) -> DataFrame:
+    return reports.top_credit_scores(_ledger(spark, path))
+
+
+def grade_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return reports.grade_distribution(_ledger(spark, path))
+
+
+def customer_cash_flow(spark: SparkSession, path: str) -> DataFrame:
+    return reports.customer_cash_flow(_ledger(spark, path))
+
+
+def top_spending_categories(spark: SparkSession, path: str) -> DataFrame:
+    return reports.top_spending_categories(_ledger(spark, path))
+
+
+def segment_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return reports.segment_distribution(_ledger(spark, path))
+
+
+def risk_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return reports.risk_distribution(_ledger(spark, path))
+
+
+def savings_series(spark: SparkSession, path: str) -> DataFrame:
+    return reports.savings_series(_ledger(spark, path))
+
+
+def portfolio_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return reports.portfolio_kpis(_ledger(spark, path))
+
+
+def score_bands(spark: SparkSession, path: str) -> DataFrame:
+    return reports.score_bands(_ledger(spark, path))
+
+
+def loan_health(spark: SparkSession, path: str) -> DataFrame:
+    return reports.loan_health(_ledger(spark, path))
+
+
+def factor_profile(spark: SparkSession, path: str) -> DataFrame:
+    return reports.factor_profile(_ledger(spark, path))
+
+
+def top_balance_sheets(spark: SparkSession, path: str) -> DataFrame:
+    return reports.top_balance_sheets(_ledger(spark, path))

@@ -12,7 +12,7 @@ from functools import lru_cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+_PLACEHOLDER = re.compile(r"\{(_?[a-z_]+)\}")
 
 
 @lru_cache(maxsize=None)
@@ -23,5 +23,5 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    """Every stated query (helper statements such as postings excluded)."""
-    return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "postings"}
+    """Every stated query; helper statements (names starting with '_') are left out."""
+    return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -1,5 +1,5 @@
 -- account-months whose completed debits exceed 1.5 times completed credits
-WITH p AS ({postings}),
+WITH p AS ({_postings}),
 m AS (SELECT account_id, strftime(txn_date AT TIME ZONE 'UTC', '%Y-%m') AS flag_month,
              coalesce(sum(CASE WHEN txn_type = 'DEBIT' THEN CAST(amount AS DECIMAL(15,2)) END), 0) AS d,
              coalesce(sum(CASE WHEN txn_type = 'CREDIT' THEN CAST(amount AS DECIMAL(15,2)) END), 0) AS c

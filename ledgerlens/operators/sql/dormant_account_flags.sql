@@ -1,5 +1,5 @@
 -- completed postings after more than sixty days of silence (latest strictly earlier posting)
-WITH p AS ({postings}),
+WITH p AS ({_postings}),
 c AS (SELECT transaction_id, account_id, epoch_us(txn_date) AS t FROM p WHERE status = 'COMPLETED' AND txn_date IS NOT NULL),
 g AS (SELECT r.transaction_id, r.account_id, r.t - (SELECT max(e.t) FROM c e WHERE e.account_id = r.account_id AND e.t < r.t) AS gap
       FROM c r)

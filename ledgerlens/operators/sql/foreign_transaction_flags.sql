@@ -1,5 +1,5 @@
 -- first completed postings of an account in each foreign country (NOT EXISTS definition)
-WITH p AS ({postings})
+WITH p AS ({_postings})
 SELECT r.transaction_id, r.account_id, a.customer_id, 'FOREIGN_TRANSACTION' AS flag_type, 'MEDIUM' AS severity,
        r.merchant_country, 'Transaction from unusual country: ' || r.merchant_country AS description
 FROM p r JOIN accounts a ON a.account_id = r.account_id

@@ -1,5 +1,5 @@
 -- completed debits above three times the account's mean completed debit
-WITH p AS ({postings}),
+WITH p AS ({_postings}),
 d AS (SELECT transaction_id, account_id, CAST(amount AS DECIMAL(15,2)) AS amount FROM p
       WHERE status = 'COMPLETED' AND txn_type = 'DEBIT'),
 s AS (SELECT account_id, sum(amount) AS total, count(*) AS n FROM d GROUP BY account_id)

@@ -1,5 +1,5 @@
 -- completed debits above three times the account's mean completed posting
-WITH p AS ({postings}),
+WITH p AS ({_postings}),
 c AS (SELECT transaction_id, account_id, txn_type, CAST(amount AS DECIMAL(15,2)) AS amount FROM p WHERE status = 'COMPLETED'),
 s AS (SELECT account_id, sum(amount) AS total, count(*) AS n FROM c GROUP BY account_id)
 SELECT c.transaction_id, c.account_id, a.customer_id, 'LARGE_TRANSACTION' AS flag_type, 'HIGH' AS severity, c.amount,

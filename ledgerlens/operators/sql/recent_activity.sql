@@ -1,5 +1,5 @@
 -- completed postings of the last 90 days and activity score
-WITH p AS ({postings}),
+WITH p AS ({_postings}),
 r AS (SELECT a.customer_id,
              count(p.transaction_id) AS n,
              coalesce(sum(CASE WHEN p.txn_type = 'DEBIT' THEN CAST(p.amount AS DECIMAL(15,2)) END), 0) AS d,

@@ -1,5 +1,5 @@
 -- postings with at least two other completed postings within ten minutes either side (pairwise definition)
-WITH p AS ({postings})
+WITH p AS ({_postings})
 SELECT r.transaction_id, r.account_id, a.customer_id, 'VELOCITY_FRAUD' AS flag_type, 'CRITICAL' AS severity,
        count(*)::BIGINT AS nearby_completed, 'Multiple rapid transactions detected within 10 minutes' AS description
 FROM p r JOIN accounts a ON a.account_id = r.account_id
