@@ -53,11 +53,9 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
               .unionByName(r.select(*[F.lit(None).cast(lrows.schema[c].dataType).alias(c)
                                       for c in lcols if c not in ("_k", "_t", "_bucket")],
                                     "_k", "_t", "_bucket", F.lit(0).alias("_side"), "_r")))
-    order = Window.partitionBy("_k", "_bucket").orderBy("_t", "_side", "_r._o1" if len(rank_cols) > 1 else "_t") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if len(rank_cols) > 1:
-        order = Window.partitionBy("_k", "_bucket").orderBy("_t", "_side", *[f"_r._o{i}" for i in range(1, len(rank_cols))]) \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tie_breaks = [F.col(f"_r._o{i}") for i in range(1, len(rank_cols))]
+    order = (Window.partitionBy("_k", "_bucket").orderBy("_t", "_side", *tie_breaks)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = (merged.withColumn("_within", F.last("_r", ignorenulls=True).over(order))
               .where(F.col("_side") == 1).drop("_side", "_r"))
     joined = within.join(carry, ["_k", "_bucket"], "left")

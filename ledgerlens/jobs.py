@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, credit, fraud, reports
+from ledgerlens.operators import analytics, credit, fraud, market, reports
 from ledgerlens.session import prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
@@ -173,3 +173,76 @@ def factor_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def top_balance_sheets(spark: SparkSession, path: str) -> DataFrame:
     return reports.top_balance_sheets(_ledger(spark, path))
+
+
+# market feeds
+def parse_stock_quotes(spark: SparkSession, path: str) -> DataFrame:
+    return market.parse_stock_quotes(_ledger(spark, path))
+
+
+def parse_intraday_bars(spark: SparkSession, path: str) -> DataFrame:
+    return market.parse_intraday_bars(_ledger(spark, path))
+
+
+def parse_company_overviews(spark: SparkSession, path: str) -> DataFrame:
+    return market.parse_company_overviews(_ledger(spark, path))
+
+
+def parse_crypto_spots(spark: SparkSession, path: str) -> DataFrame:
+    return market.parse_crypto_spots(_ledger(spark, path))
+
+
+def parse_crypto_history(spark: SparkSession, path: str) -> DataFrame:
+    return market.parse_crypto_history(_ledger(spark, path))
+
+
+def payload_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return market.payload_rejects(_ledger(spark, path))
+
+
+def latest_stock_quotes(spark: SparkSession, path: str) -> DataFrame:
+    return market.latest_stock_quotes(_ledger(spark, path))
+
+
+def eligible_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return market.eligible_accounts(_ledger(spark, path))
+
+
+def price_trades(spark: SparkSession, path: str) -> DataFrame:
+    return market.price_trades(_ledger(spark, path))
+
+
+def post_stock_trades(spark: SparkSession, path: str) -> DataFrame:
+    return market.post_stock_trades(_ledger(spark, path))
+
+
+def post_crypto_trades(spark: SparkSession, path: str) -> DataFrame:
+    return market.post_crypto_trades(_ledger(spark, path))
+
+
+def enrich_stock_notes(spark: SparkSession, path: str) -> DataFrame:
+    return market.enrich_stock_notes(_ledger(spark, path))
+
+
+def enrich_crypto_notes(spark: SparkSession, path: str) -> DataFrame:
+    return market.enrich_crypto_notes(_ledger(spark, path))
+
+
+def volatile_symbols(spark: SparkSession, path: str) -> DataFrame:
+    return market.volatile_symbols(_ledger(spark, path))
+
+
+def tag_volatile_day(spark: SparkSession, path: str) -> DataFrame:
+    return market.tag_volatile_day(_ledger(spark, path))
+
+
+def enrich_market_notes(spark: SparkSession, path: str) -> DataFrame:
+    return market.enrich_market_notes(_ledger(spark, path))
+
+
+def market_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return market.market_snapshot(_ledger(spark, path))
+
+
+def recent_runs(spark: SparkSession, path: str) -> DataFrame:
+    return market.recent_runs(_ledger(spark, path))
