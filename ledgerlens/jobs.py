@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, credit, fraud, market, reports
-from ledgerlens.session import prepare
+from ledgerlens.operators import analytics, credit, fraud, market, model, quality, reports, views
+from ledgerlens.plans import dashboard, ingest, market_run, migrate, risk
+from ledgerlens.session import new_run_dir, prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
 
@@ -246,3 +247,58 @@ def market_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def recent_runs(spark: SparkSession, path: str) -> DataFrame:
     return market.recent_runs(_ledger(spark, path))
+
+
+# reviews and the fraud model
+def replace_flags(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.replace_flags(_ledger(spark, path))
+
+
+def flag_review_precision(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.flag_review_precision(_ledger(spark, path))
+
+
+def confirmed_fraud_model(spark: SparkSession, path: str) -> DataFrame:
+    return model.confirmed_fraud_model(_ledger(spark, path))
+
+
+# ledger quality
+def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_constraints(_ledger(spark, path))
+
+
+def insert_or_ignore(spark: SparkSession, path: str) -> DataFrame:
+    return quality.insert_or_ignore(_ledger(spark, path).accounts)
+
+
+def ensure_categories(spark: SparkSession, path: str) -> DataFrame:
+    return quality.ensure_categories(_ledger(spark, path).categories)
+
+
+def table_counts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.table_counts(_ledger(spark, path))
+
+
+# end-to-end runs, each writing below a fresh folder of the shared work folder
+def risk_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return risk.risk_refresh(_ledger(spark, path), new_run_dir(spark, "risk_refresh"))
+
+
+def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.dashboard_refresh(_ledger(spark, path), new_run_dir(spark, "dashboard_refresh"))
+
+
+def migrate_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return migrate.migrate_ledger(_ledger(spark, path), new_run_dir(spark, "migrate_ledger"))
+
+
+def ledger_ingest(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ledger_ingest(prepare(spark), path, new_run_dir(spark, "ledger_ingest"))
+
+
+def market_ingest(spark: SparkSession, path: str) -> DataFrame:
+    return market_run.market_ingest(_ledger(spark, path), new_run_dir(spark, "market_ingest"))
+
+
+def register_views(spark: SparkSession, path: str) -> DataFrame:
+    return views.view_row_counts(_ledger(spark, path))

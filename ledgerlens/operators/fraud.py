@@ -273,3 +273,57 @@ def customer_risk_dashboard(ledger: Ledger, as_of=None, flags: DataFrame | None
     """Credit score and grade beside fraud risk, and the resulting loan decision."""
     from ledgerlens.operators.credit import credit_scores
     return decide(credit_scores(ledger, as_of), fraud_summary(ledger, as_of, flags))
+
+
+def _natural_key(flag_type, transaction_id, account_id, flag_month):
+    """Text of a flag's natural key: (type, transaction) or, for account-month flags, (type, account, month)."""
+    month_flag = flag_type == SPENDING_EXCEEDS_INCOME
+    return (F.when(month_flag & account_id.isNotNull() & flag_month.isNotNull(),
+                   F.concat_ws("|", flag_type, account_id.cast("string"), flag_month))
+            .when(~month_flag & transaction_id.isNotNull(), F.concat_ws("|", flag_type, transaction_id.cast("string"))))
+
+
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """One row per reviewed natural key: the verdict of the latest review (ties: greater review_id)."""
+    keyed = reviews.select(
+        _natural_key(F.col("flag_type"), F.col("transaction_id"), F.col("account_id"), F.col("flag_month")).alias("_key"),
+        F.struct("reviewed_at", "review_id", (F.col("is_confirmed_fraud") == 1).alias("confirmed")).alias("_r"))
+    return keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("_r").alias("_latest"))
+
+
+def replace_flags(ledger: Ledger, as_of=None, flags: DataFrame | None = None) -> DataFrame:
+    """The recomputed flag table with analyst review status carried over by natural key.
+
+    Every rule's rows are replaced by its fresh rows; reviews of items no
+    longer flagged drop out. Review status comes from the review table, so
+    re-running on unchanged input gives the same rows.
+    """
+    fresh = flags if flags is not None else fraud_flags(ledger, as_of)
+    keyed = fresh.withColumn("_key", _natural_key(F.col("flag_type"), F.col("transaction_id"), F.col("account_id"),
+                                                  F.col("flag_month")))
+    joined = keyed.drop("is_reviewed", "is_confirmed_fraud").join(latest_reviews(ledger.flag_reviews), "_key", "left")
+    return joined.select(
+        "flag_id", "flag_type", "transaction_id", "account_id", "customer_id", "flag_month", "severity", "description",
+        "flagged_at", F.col("_latest").isNotNull().alias("is_reviewed"),
+        F.coalesce(F.col("_latest.confirmed"), F.lit(False)).alias("is_confirmed_fraud"))
+
+
+def replace_rule_flags(stored: DataFrame, fresh: DataFrame, flag_type: str) -> DataFrame:
+    """A stored flag table with one rule's rows swapped for ``fresh`` (which may be empty)."""
+    return stored.where(F.col("flag_type") != flag_type).unionByName(
+        fresh.where(F.col("flag_type") == flag_type))
+
+
+def flag_review_precision(ledger: Ledger, as_of=None, reviewed_flags: DataFrame | None = None) -> DataFrame:
+    """Per rule: current flags, reviewed ones, confirmed ones and precision (confirmed / reviewed)."""
+    f = reviewed_flags if reviewed_flags is not None else replace_flags(ledger, as_of)
+    aggs = []
+    for i, t in enumerate(RULE_TYPES):
+        mine = F.col("flag_type") == t
+        aggs += [F.count_if(mine).alias(f"_f{i}"), F.count_if(mine & F.col("is_reviewed")).alias(f"_r{i}"),
+                 F.count_if(mine & F.col("is_confirmed_fraud")).alias(f"_c{i}")]
+    stacked = ", ".join(f"'{t}', _f{i}, _r{i}, _c{i}" for i, t in enumerate(RULE_TYPES))
+    rows = f.agg(*aggs).selectExpr(f"stack({len(RULE_TYPES)}, {stacked}) as (flag_type, flags, reviewed, confirmed)")
+    return rows.select("flag_type", F.col("flags").cast("long"), F.col("reviewed").cast("long"),
+                       F.col("confirmed").cast("long"),
+                       div_half_up(F.col("confirmed"), F.col("reviewed"), 4, precision=6).alias("precision"))

@@ -1,0 +1,2 @@
+-- the decision table written by the scoring run
+SELECT * FROM ({customer_risk_dashboard})

@@ -66,3 +66,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder set (``spark.checkpoint.dir``), the rows are
+    written there, so a lost executor does not force recomputation from the
+    sources; otherwise they are persisted in executor memory and disk.
+    """
+    spark = df.sparkSession
+    try:
+        has_dir = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        has_dir = False
+    if not has_dir:
+        try:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            folder = None
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
+            has_dir = True
+    if has_dir:
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
