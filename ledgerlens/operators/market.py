@@ -45,8 +45,11 @@ def _int(text: Column) -> Column:
 
 
 def _landed(ledger: Ledger, kind: str) -> DataFrame:
-    return ledger.raw_payloads.where(F.col("kind") == kind).dropDuplicates(["payload_id"]) \
-        .withColumn("_obj", F.from_json("payload", TEXT_MAP))
+    rows = ledger.raw_payloads.where(F.col("kind") == kind)
+    if not rows.isStreaming:
+        # on a stream, repeats are harmless downstream and dropping them would keep unbounded state
+        rows = rows.dropDuplicates(["payload_id"])
+    return rows.withColumn("_obj", F.from_json("payload", TEXT_MAP))
 
 
 def _reason(no_data: Column, bad_number: Column) -> Column:
@@ -176,8 +179,10 @@ def payload_rejects(ledger: Ledger) -> DataFrame:
     """Every distinct landed payload no parser accepts, with the first failing reason."""
     cols = ["payload_id", "kind", "symbol", "fetched_at", "reason"]
     parts = [_quotes(ledger), _intraday(ledger), _overviews(ledger), _spots(ledger), _history(ledger)]
-    out = ledger.raw_payloads.where(~F.col("kind").isin(*KINDS) | F.col("kind").isNull()) \
-        .dropDuplicates(["payload_id"]).withColumn("reason", F.lit("unknown_kind")).select(*cols)
+    unknown = ledger.raw_payloads.where(~F.col("kind").isin(*KINDS) | F.col("kind").isNull())
+    if not unknown.isStreaming:
+        unknown = unknown.dropDuplicates(["payload_id"])
+    out = unknown.withColumn("reason", F.lit("unknown_kind")).select(*cols)
     for part in parts:
         out = out.unionByName(part.where(F.col("reason").isNotNull()).select(*cols))
     return out
