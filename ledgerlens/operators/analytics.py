@@ -34,7 +34,8 @@ def _money_sum(cond):
 
 def _account_month_flows(ledger: Ledger, dated_only: bool = True) -> DataFrame:
     """Completed credits, debits and counts per (account, month)."""
-    p = ledger.postings.where(F.col("txn_date").isNotNull()) if dated_only else ledger.postings
+    p = ledger.postings_of("account_id", "status", "txn_date", "txn_type", "amount")
+    p = p.where(F.col("txn_date").isNotNull()) if dated_only else p
     done = completed()
     return p.groupBy("account_id", month_of("txn_date").alias("month")).agg(
         _money_sum(done & _is("txn_type", "CREDIT")).alias("_credits"),
@@ -60,7 +61,7 @@ def expense_ratio_ranking(ledger: Ledger) -> DataFrame:
 
     Ranked on the unrounded ratio; customers without income share the last rank.
     """
-    p = ledger.postings.where(completed())
+    p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed())
     per_account = p.groupBy("account_id").agg(
         _money_sum(_is("txn_type", "DEBIT")).alias("_d"), _money_sum(_is("txn_type", "CREDIT")).alias("_c"))
     per_customer = (per_account.join(ledger.accounts.select("account_id", "customer_id"), "account_id")
@@ -151,7 +152,8 @@ def category_month_spend(ledger: Ledger) -> DataFrame:
     """Completed debits per EXPENSE category name and month."""
     cats = F.broadcast(ledger.categories.where(F.col("category_type") == "EXPENSE")
                        .select("category_id", "category_name"))
-    p = ledger.postings.where(completed() & _is("txn_type", "DEBIT") & F.col("txn_date").isNotNull())
+    p = ledger.postings_of("category_id", "status", "txn_type", "txn_date", "amount").where(
+        completed() & _is("txn_type", "DEBIT") & F.col("txn_date").isNotNull())
     per_cat = p.groupBy("category_id", month_of("txn_date").alias("month")).agg(F.sum(cents("amount")).alias("_s"))
     return per_cat.join(cats, "category_id").groupBy("category_name", "month").agg(
         F.sum("_s").cast(MONEY).alias("spent_amount"))
@@ -187,7 +189,7 @@ def monthly_trends(ledger: Ledger) -> DataFrame:
 
 def portfolio_cash_flow(ledger: Ledger) -> DataFrame:
     """Bank-wide completed income and expenses per calendar month."""
-    p = ledger.postings.where(completed() & F.col("txn_date").isNotNull())
+    p = ledger.postings_of("status", "txn_date", "txn_type", "amount").where(completed() & F.col("txn_date").isNotNull())
     return p.groupBy(month_of("txn_date").alias("month")).agg(
         F.coalesce(_money_sum(_is("txn_type", "CREDIT")), F.lit(ZERO)).cast(BIG_MONEY).alias("income"),
         F.coalesce(_money_sum(_is("txn_type", "DEBIT")), F.lit(ZERO)).cast(BIG_MONEY).alias("expenses"))
@@ -212,7 +214,7 @@ def savings_projections(ledger: Ledger, annual_rate_pct: float = 3.5, months: in
 
 def _segment_inputs(ledger: Ledger, as_of=None) -> DataFrame:
     """Per existing customer with accounts: assets, completed-posting totals and monthly income."""
-    done = ledger.postings.where(completed())
+    done = ledger.postings_of("account_id", "status", "txn_type", "amount", "txn_date").where(completed())
     per_account = done.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_n"), _money_sum(_is("txn_type", "CREDIT")).alias("_c"),
         _money_sum(_is("txn_type", "DEBIT")).alias("_d"), F.max("txn_date").alias("_last"))

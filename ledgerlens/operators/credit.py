@@ -135,7 +135,7 @@ def recent_activity(ledger: Ledger, as_of=None, days: int = 90) -> DataFrame:
     There is no upper bound: postings dated after as_of count too.
     """
     cutoff = F.date_sub(F.to_date(as_of_lit(as_of)), days).cast("timestamp")
-    recent = ledger.postings.where(completed() & (F.col("txn_date") >= cutoff))
+    recent = ledger.postings_of("account_id", "status", "txn_date", "txn_type", "amount").where(completed() & (F.col("txn_date") >= cutoff))
     zero = F.lit(Decimal("0.00"))
     per_account = recent.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_n"),

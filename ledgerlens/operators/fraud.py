@@ -19,7 +19,8 @@ from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions.money import MICROS_PER_DAY, MONEY, cents, div_half_up, plain_number
 from ledgerlens.operators.common import as_of_lit, completed, month_of
-from ledgerlens.sources.ledger import Ledger
+from ledgerlens.session import materialize
+from ledgerlens.sources.ledger import Ledger, with_postings
 
 # Flag types and their severities, as stored in the flag table.
 LARGE_TRANSACTION = "LARGE_TRANSACTION"
@@ -48,7 +49,7 @@ def _with_owner(ledger: Ledger, flagged: DataFrame) -> DataFrame:
 
 
 def _large(ledger: Ledger, multiple, baseline) -> DataFrame:
-    p = ledger.postings.where(completed()).select(
+    p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed()).select(
         "transaction_id", "account_id", "txn_type", cents("amount").alias("amount"))
     stats = p.where(baseline).groupBy("account_id").agg(
         F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
@@ -101,7 +102,7 @@ def velocity_flags(ledger: Ledger, minutes: int = 10, min_others: int = 2,
     """
     w = minutes * 60 * 1_000_000
     b = bucket_seconds * 1_000_000
-    rows = (ledger.postings.where(F.col("txn_date").isNotNull())
+    rows = (ledger.postings_of("account_id", "txn_date", "status").where(F.col("txn_date").isNotNull())
             .select("transaction_id", "account_id", F.unix_micros("txn_date").alias("_t"),
                     completed().alias("_done")))
     own = F.floor(F.col("_t") / b)
@@ -129,7 +130,8 @@ def foreign_transaction_flags(ledger: Ledger, home: str = "US") -> DataFrame:
     never earlier than another, so it is flagged too. Countries compare as
     stored, so a lower-case home code counts as foreign.
     """
-    cand = (ledger.postings.where(completed() & F.col("merchant_country").isNotNull()
+    cand = (ledger.postings_of("account_id", "status", "merchant_country", "txn_date")
+            .where(completed() & F.col("merchant_country").isNotNull()
                                   & (F.col("merchant_country") != home))
             .select("transaction_id", "account_id", "merchant_country", "txn_date"))
     firsts = (cand.where(F.col("txn_date").isNotNull()).groupBy("account_id", "merchant_country")
@@ -146,7 +148,8 @@ def foreign_transaction_flags(ledger: Ledger, home: str = "US") -> DataFrame:
 def account_drain_flags(ledger: Ledger, ratio: Decimal | str = "1.5") -> DataFrame:
     """Account-months whose completed debits exceed ``ratio`` times completed credits (> 0)."""
     ratio = Decimal(str(ratio))
-    p = ledger.postings.where(completed() & F.col("txn_date").isNotNull())
+    p = ledger.postings_of("account_id", "status", "txn_date", "txn_type", "amount").where(
+        completed() & F.col("txn_date").isNotNull())
     monthly = p.groupBy("account_id", month_of("txn_date").alias("flag_month")).agg(
         F.sum(F.when(F.col("txn_type") == "DEBIT", cents("amount"))).alias("_d"),
         F.sum(F.when(F.col("txn_type") == "CREDIT", cents("amount"))).alias("_c"))
@@ -176,7 +179,7 @@ def dormant_account_flags(ledger: Ledger, days: int = 60, bucket_seconds: int =
     (account, bucket).
     """
     b = bucket_seconds * 1_000_000
-    rows = (ledger.postings.where(completed() & F.col("txn_date").isNotNull())
+    rows = (ledger.postings_of("account_id", "status", "txn_date").where(completed() & F.col("txn_date").isNotNull())
             .select("transaction_id", "account_id", F.unix_micros("txn_date").alias("_t"))
             .withColumn("_bucket", F.floor(F.col("_t") / b)))
     last_in_bucket = rows.groupBy("account_id", "_bucket").agg(F.max("_t").alias("_last"))
@@ -200,8 +203,28 @@ def flag_id(flag_type, transaction_id, account_id, flag_month):
                        account_id.cast("string"), F.coalesce(flag_month, F.lit("")))
 
 
+# Posting columns the rules and the activity factor read.
+SCREEN_COLUMNS = ["transaction_id", "account_id", "txn_date", "amount", "txn_type", "status", "merchant_country"]
+
+
+def screened(ledger: Ledger) -> Ledger:
+    """The ledger with its postings narrowed to the screening columns, de-duplicated once
+    and materialized, so the five rules share one dedup shuffle instead of running five.
+
+    The stored copy keeps its hash partitioning on transaction_id, so the
+    rules' own de-duplication finds the rows already clustered and adds no
+    exchange.
+    """
+    if ledger.frames.get("_screened") is not None:
+        return ledger
+    out = with_postings(ledger, materialize(ledger.postings_of(*SCREEN_COLUMNS)))
+    out.frames["_screened"] = True
+    return out
+
+
 def fraud_flags(ledger: Ledger, as_of=None) -> DataFrame:
     """All production rules as one flag table, unreviewed, flagged at ``as_of``."""
+    ledger = screened(ledger)
     base = ["flag_type", "transaction_id", "account_id", "customer_id", "severity", "description"]
     parts = [
         large_transactions(ledger).select(*base, F.lit(None).cast("string").alias("flag_month")),
@@ -272,6 +295,8 @@ def decide(scores: DataFrame, summary: DataFrame) -> DataFrame:
 def customer_risk_dashboard(ledger: Ledger, as_of=None, flags: DataFrame | None = None) -> DataFrame:
     """Credit score and grade beside fraud risk, and the resulting loan decision."""
     from ledgerlens.operators.credit import credit_scores
+    if flags is None:
+        ledger = screened(ledger)
     return decide(credit_scores(ledger, as_of), fraud_summary(ledger, as_of, flags))
 
 

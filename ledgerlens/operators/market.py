@@ -322,8 +322,11 @@ def _volatile_day_note(txns: DataFrame, vol: DataFrame, as_of, min_amount) -> Co
     return F.when(on_day & large, F.col("_vol_note"))
 
 
+NOTE_COLUMNS = ["merchant_name", "market_notes", "txn_type", "amount", "txn_date"]
+
+
 def _note_frame(ledger: Ledger, txns: DataFrame | None = None) -> DataFrame:
-    return (txns if txns is not None else ledger.postings)
+    return txns if txns is not None else ledger.postings_of(*NOTE_COLUMNS)
 
 
 def enrich_stock_notes(ledger: Ledger, txns: DataFrame | None = None) -> DataFrame:

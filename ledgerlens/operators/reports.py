@@ -68,7 +68,7 @@ def top_spending_categories(ledger: Ledger, k: int = 8) -> DataFrame:
     """The k expense categories with the largest completed debits (ties by name)."""
     cats = F.broadcast(ledger.categories.where(F.col("category_type") == "EXPENSE")
                        .select("category_id", "category_name", "category_type"))
-    p = ledger.postings.where(completed() & (F.col("txn_type") == "DEBIT"))
+    p = ledger.postings_of("category_id", "status", "txn_type", "amount").where(completed() & (F.col("txn_type") == "DEBIT"))
     per_cat = p.groupBy("category_id").agg(F.sum(cents("amount")).alias("_s"))
     totals = per_cat.join(cats, "category_id").groupBy("category_name", "category_type").agg(
         F.sum("_s").cast(BIG_MONEY).alias("total"))
@@ -102,7 +102,7 @@ def portfolio_kpis(ledger: Ledger, as_of=None, scores: DataFrame | None = None,
     fs = summary if summary is not None else fraud.fraud_summary(ledger, as_of)
     customers = ledger.customers.agg(F.count(F.lit(1)).alias("customers"))
     accounts = ledger.accounts.agg(F.count(F.lit(1)).alias("accounts"))
-    txns = ledger.postings.agg(F.count(F.lit(1)).alias("transactions"))
+    txns = ledger.txns.agg(F.count_distinct("transaction_id").alias("transactions"))
     score = s.agg(F.sum("credit_score").alias("_ss"), F.count(F.lit(1)).alias("_sn"))
     flagged = fs.agg(F.count_if(F.col("total_flags") > 0).alias("flagged_customers"))
     row = customers.crossJoin(accounts).crossJoin(txns).crossJoin(score).crossJoin(flagged)

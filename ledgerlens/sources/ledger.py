@@ -53,6 +53,7 @@ class Ledger:
         merged.update(frames)
         if "txns" in frames:
             merged.pop("_postings", None)
+            merged.pop("_screened", None)
         return replace(self, frames=merged)
 
     customers = property(lambda self: self.table("customers"))
@@ -68,15 +69,30 @@ class Ledger:
 
     @property
     def postings(self) -> DataFrame:
-        """Ledger postings with repeated deliveries of a transaction_id removed.
-
-        Copies of a transaction are identical, so any one represents it. The
-        dedup shuffles on transaction_id, which is near-unique and so spreads
-        evenly even when one account holds a large share of all rows.
+        """Ledger postings (all columns) with repeated deliveries of a transaction_id removed."""
+        if "_postings" in self.frames:
+            return self.frames["_postings"]
+        return self.txns.distinct()
+
+    def postings_of(self, *columns: str) -> DataFrame:
+        """Distinct postings narrowed to ``transaction_id`` and ``columns``.
+
+        Repeated deliveries of a transaction are identical rows, so the dedup
+        is a ``distinct`` over just the columns an operator reads: a hash
+        aggregate combined map-side, shuffling only those columns and spread
+        by all of them, so a busy account does not concentrate in one task.
         """
-        if "_postings" not in self.frames:
-            self.frames["_postings"] = self.txns.dropDuplicates(["transaction_id"])
-        return self.frames["_postings"]
+        cols = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
+        if "_postings" in self.frames:
+            return self.frames["_postings"].select(*cols)
+        return self.txns.select(*cols).distinct()
+
+
+def with_postings(ledger: Ledger, postings: DataFrame) -> Ledger:
+    """A ledger whose de-duplicated postings are ``postings`` (already one row per transaction_id)."""
+    out = ledger.with_tables()
+    out.frames["_postings"] = postings
+    return out
 
 
 def load_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> Ledger:
