@@ -24,8 +24,8 @@ def rank_desc(df: DataFrame, value: str, out: str, ranges: int = 64) -> DataFram
     counts = (df.where(v.isNotNull()).groupBy(v.alias("_v"))
               .agg(F.count(F.lit(1)).alias("_n")))
     fractions = [i / ranges for i in range(1, ranges)]
-    bounds = counts.agg(F.percentile_approx("_v", fractions, 10000).alias("_bounds"))
-    keyed = (counts.crossJoin(F.broadcast(bounds))
+    bounds = counts.agg(F.percentile_approx("_v", fractions, 10000)).scalar()
+    keyed = (counts.withColumn("_bounds", bounds)
              .withColumn("_range", F.size(F.filter("_bounds", lambda b: b > F.col("_v"))))
              .drop("_bounds"))
     totals = keyed.groupBy("_range").agg(F.sum("_n").alias("_range_rows"))
@@ -38,8 +38,7 @@ def rank_desc(df: DataFrame, value: str, out: str, ranges: int = 64) -> DataFram
     ranked = (keyed.join(F.broadcast(offsets), "_range")
               .select("_v", (F.lit(1) + F.col("_before")
                              + F.coalesce(F.sum("_n").over(within), F.lit(0))).cast("int").alias("_rank")))
-    non_null = totals.agg(F.coalesce(F.sum("_range_rows"), F.lit(0)).alias("_non_null"))
+    non_null = totals.agg(F.coalesce(F.sum("_range_rows"), F.lit(0))).scalar()
     return (df.join(ranked, v == F.col("_v"), "left")
-            .crossJoin(F.broadcast(non_null))
-            .withColumn(out, F.when(v.isNull(), (F.col("_non_null") + 1).cast("int")).otherwise(F.col("_rank")))
-            .drop("_v", "_rank", "_non_null"))
+            .withColumn(out, F.when(v.isNull(), (non_null + 1).cast("int")).otherwise(F.col("_rank")))
+            .drop("_v", "_rank"))

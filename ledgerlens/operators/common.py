@@ -28,7 +28,8 @@ def month_of(c) -> Column:
 
 
 def completed() -> Column:
-    return F.col("status") == "COMPLETED"
+    """True for status exactly COMPLETED; false (never NULL) otherwise, a NULL status included."""
+    return F.coalesce(F.col("status") == "COMPLETED", F.lit(False))
 
 
 def ratio_at_most(num: Column, den: Column, threshold) -> Column:

@@ -307,19 +307,24 @@ def volatile_symbols(ledger: Ledger, threshold: Decimal | str = "1.5") -> DataFr
         .select("symbol", "change_pct", F.col("watch_order").cast("int"))
 
 
-def _volatility_note(ledger: Ledger, threshold="1.5") -> DataFrame:
-    """One row holding the volatility tag, or no row on a calm day."""
+def _volatility_note(ledger: Ledger, threshold="1.5") -> Column:
+    """The volatility tag as a scalar (computed once), NULL on a calm day.
+
+    The watch list is at most a few dozen symbols, so listing them in one
+    aggregate is bounded.
+    """
     v = volatile_symbols(ledger, threshold)
     listed = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("watch_order", "symbol"))),
                                       lambda s: s["symbol"]), ", ")
-    return v.agg(F.count(F.lit(1)).alias("_n"), listed.alias("_syms")).where(F.col("_n") > 0).select(
-        F.concat(F.lit(VOLATILE_PREFIX), F.col("_syms"), F.lit(f" moved >{threshold}%")).alias("_vol_note"))
+    note = F.when(F.count(F.lit(1)) > 0,
+                  F.concat(F.lit(VOLATILE_PREFIX), listed, F.lit(f" moved >{threshold}%")))
+    return v.agg(note).scalar()
 
 
-def _volatile_day_note(txns: DataFrame, vol: DataFrame, as_of, min_amount) -> Column:
+def _volatile_day_note(note: Column, as_of, min_amount) -> Column:
     on_day = F.to_date("txn_date") == F.to_date(as_of_lit(as_of))
     large = (F.col("txn_type") == "DEBIT") & (cents("amount") > F.lit(Decimal(str(min_amount))))
-    return F.when(on_day & large, F.col("_vol_note"))
+    return F.when(on_day & large, note)
 
 
 NOTE_COLUMNS = ["merchant_name", "market_notes", "txn_type", "amount", "txn_date"]
@@ -343,20 +348,19 @@ def enrich_crypto_notes(ledger: Ledger, txns: DataFrame | None = None) -> DataFr
 
 def tag_volatile_day(ledger: Ledger, as_of=None, min_amount=500, txns: DataFrame | None = None) -> DataFrame:
     """On a volatile day, tag un-noted debits above ``min_amount`` dated that day (any status)."""
-    t = _note_frame(ledger, txns).join(F.broadcast(_volatility_note(ledger)), how="left")
-    return t.select("transaction_id", F.coalesce(F.col("market_notes"),
-                                                 _volatile_day_note(t, None, as_of, min_amount)).alias("market_notes"))
+    t = _note_frame(ledger, txns)
+    return t.select("transaction_id", F.coalesce(
+        F.col("market_notes"), _volatile_day_note(_volatility_note(ledger), as_of, min_amount)).alias("market_notes"))
 
 
 def with_market_notes(ledger: Ledger, as_of=None, min_amount=500, txns: DataFrame | None = None) -> DataFrame:
     """Postings with ``market_notes`` = stored, else stock, else coin, else volatility note."""
     t = (_note_frame(ledger, txns)
          .join(F.broadcast(_stock_notes(ledger)), "merchant_name", "left")
-         .join(F.broadcast(_coin_notes(ledger)), "merchant_name", "left")
-         .join(F.broadcast(_volatility_note(ledger)), how="left"))
+         .join(F.broadcast(_coin_notes(ledger)), "merchant_name", "left"))
     note = F.coalesce(F.col("market_notes"), F.col("_stock_note"), F.col("_coin_note"),
-                      _volatile_day_note(t, None, as_of, min_amount))
-    return t.withColumn("market_notes", note).drop("_stock_note", "_coin_note", "_vol_note")
+                      _volatile_day_note(_volatility_note(ledger), as_of, min_amount))
+    return t.withColumn("market_notes", note).drop("_stock_note", "_coin_note")
 
 
 def enrich_market_notes(ledger: Ledger, as_of=None, min_amount=500) -> DataFrame:

@@ -26,9 +26,8 @@ FACTORS = [("payment", "payment_score"), ("utilization", "utilization_score"), (
 
 
 def _share(counts: DataFrame, count_col: str) -> DataFrame:
-    total = counts.agg(F.sum(count_col).alias("_all"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        "share_pct", (F.col(count_col) * 100.0 / F.col("_all")).cast("double")).drop("_all")
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn("share_pct", (F.col(count_col) * 100.0 / total).cast("double"))
 
 
 def _pick(frame: DataFrame, ids) -> DataFrame:
@@ -100,12 +99,13 @@ def portfolio_kpis(ledger: Ledger, as_of=None, scores: DataFrame | None = None,
     """One row: customers, accounts, distinct transactions, mean score, flagged customers, share clean."""
     s = scores if scores is not None else credit.credit_scores(ledger, as_of)
     fs = summary if summary is not None else fraud.fraud_summary(ledger, as_of)
-    customers = ledger.customers.agg(F.count(F.lit(1)).alias("customers"))
-    accounts = ledger.accounts.agg(F.count(F.lit(1)).alias("accounts"))
-    txns = ledger.txns.agg(F.count_distinct("transaction_id").alias("transactions"))
-    score = s.agg(F.sum("credit_score").alias("_ss"), F.count(F.lit(1)).alias("_sn"))
-    flagged = fs.agg(F.count_if(F.col("total_flags") > 0).alias("flagged_customers"))
-    row = customers.crossJoin(accounts).crossJoin(txns).crossJoin(score).crossJoin(flagged)
+    row = ledger.customers.agg(F.count(F.lit(1)).alias("customers")).select(
+        "customers",
+        ledger.accounts.agg(F.count(F.lit(1))).scalar().alias("accounts"),
+        ledger.txns.agg(F.count_distinct("transaction_id")).scalar().alias("transactions"),
+        s.agg(F.sum("credit_score")).scalar().alias("_ss"),
+        s.agg(F.count(F.lit(1))).scalar().alias("_sn"),
+        fs.agg(F.count_if(F.col("total_flags") > 0)).scalar().alias("flagged_customers"))
     return row.select(
         F.col("customers").cast("long"), F.col("accounts").cast("long"), F.col("transactions").cast("long"),
         div_half_up(F.col("_ss"), F.col("_sn"), 0).cast("int").alias("avg_credit_score"),
