@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.asof import asof_join
+from ledgerlens.functions.asof import Lookup, asof_lookup
 from ledgerlens.functions.money import MONEY, PRICE4, PRICE6, cents, fixed, grouped, plain_number
 from ledgerlens.operators.common import as_of_lit
 from ledgerlens.sources.ledger import Ledger
@@ -219,30 +219,34 @@ def _watch(ledger: Ledger) -> DataFrame:
 
 
 def _priced(ledger: Ledger, bucket_seconds: int = 86_400) -> DataFrame:
-    """Distinct trades on watched symbols with the price as of their trade time."""
+    """Distinct trades on watched symbols with the price as of their trade time.
+
+    Stocks take the latest readable quote fetched at or before the trade;
+    coins take the latest history point at or before it, else the latest
+    spot. All three lookups run in one bucketed as-of pass over all trades.
+    """
     trades = ledger.trades.dropDuplicates(["trade_id"]).join(_watch(ledger), "symbol")
-    stocks = trades.where(F.col("asset_class") == "STOCK")
-    coins = trades.where(F.col("asset_class") == "CRYPTO")
     quotes = parse_stock_quotes(ledger).select("symbol", "fetched_at", "payload_id",
                                                F.col("price").cast(PRICE6).alias("price"))
-    stock_priced = asof_join(stocks, quotes, "symbol", "traded_at", "fetched_at", ["payload_id"],
-                             ["price", "fetched_at"], "_q", bucket_seconds) \
-        .select(*trades.columns, F.col("_q.price").alias("price"), F.lit("quote").alias("price_source"),
-                F.col("_q.fetched_at").alias("priced_at"))
     history = _history_points(ledger).select(
         F.col("coin").alias("symbol"), "price_time", "fetched_at", "payload_id",
         (-F.col("position")).alias("_neg_position"), "price")
     spots = parse_crypto_spots(ledger).select(F.col("coin").alias("symbol"), "fetched_at", "payload_id", "price")
-    coin_hist = asof_join(coins, history, "symbol", "traded_at", "price_time",
-                          ["fetched_at", "payload_id", "_neg_position"], ["price", "price_time"], "_h", bucket_seconds)
-    coin_both = asof_join(coin_hist, spots, "symbol", "traded_at", "fetched_at", ["payload_id"],
-                          ["price", "fetched_at"], "_s", bucket_seconds)
-    coin_priced = coin_both.select(
+    looked = asof_lookup(trades, "symbol", "traded_at", [
+        Lookup(quotes, "fetched_at", "_q", ["price", "fetched_at"], ["payload_id"]),
+        Lookup(history, "price_time", "_h", ["price", "price_time"], ["fetched_at", "payload_id", "_neg_position"]),
+        Lookup(spots, "fetched_at", "_s", ["price", "fetched_at"], ["payload_id"]),
+    ], bucket_seconds)
+    stock = F.col("asset_class") == "STOCK"
+    coin = F.col("asset_class") == "CRYPTO"
+    return looked.select(
         *trades.columns,
-        F.coalesce(F.col("_h.price"), F.col("_s.price")).alias("price"),
-        F.when(F.col("_h").isNotNull(), "history").when(F.col("_s").isNotNull(), "spot").alias("price_source"),
-        F.coalesce(F.col("_h.price_time"), F.col("_s.fetched_at")).alias("priced_at"))
-    return stock_priced.unionByName(coin_priced).where(F.col("price").isNotNull())
+        F.when(stock, F.col("_q.price")).when(coin, F.coalesce(F.col("_h.price"), F.col("_s.price"))).alias("price"),
+        F.when(stock & F.col("_q").isNotNull(), "quote").when(coin & F.col("_h").isNotNull(), "history")
+        .when(coin & F.col("_s").isNotNull(), "spot").alias("price_source"),
+        F.when(stock, F.col("_q.fetched_at"))
+        .when(coin, F.coalesce(F.col("_h.price_time"), F.col("_s.fetched_at"))).alias("priced_at")
+    ).where(F.col("price").isNotNull())
 
 
 def price_trades(ledger: Ledger) -> DataFrame:
