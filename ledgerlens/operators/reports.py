@@ -138,10 +138,12 @@ def factor_profile(ledger: Ledger, as_of=None, customer_ids=None, scores: DataFr
         .select("customer_id", "factor", F.col("score").cast("int"))
 
 
-def top_balance_sheets(ledger: Ledger, k: int = 6) -> DataFrame:
-    """Assets and liabilities of the k customers with the largest assets (ties by customer_id)."""
+def top_balance_sheets(ledger: Ledger, k: int = 6, by: str = "assets") -> DataFrame:
+    """Assets and liabilities of the k customers with the largest ``by`` ('assets',
+    'liabilities' or 'net_worth'; ties by customer_id)."""
     sheets = analytics.balance_sheets(ledger)
-    return sheets.orderBy(F.col("total_assets").desc(), F.col("customer_id").asc()).limit(k).select(
+    measure = {"assets": "total_assets", "liabilities": "total_liabilities", "net_worth": "net_worth"}[by]
+    return sheets.orderBy(F.col(measure).desc(), F.col("customer_id").asc()).limit(k).select(
         "customer_id", "full_name", "total_assets", "total_liabilities")
 
 

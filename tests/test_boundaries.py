@@ -152,3 +152,23 @@ def test_null_status_row_is_screened(spark):
     rows = [txn(1, 1, at(0), 10), txn(2, 1, at(60), 10, status=None), txn(3, 1, at(120), 10)]
     lg = ledger(spark, customers=[customer(1)], accounts=[account(1, 1)], txns=rows)
     assert flagged(fraud.velocity_flags(lg)) == [2]
+
+
+def test_insert_or_ignore_into_existing_is_idempotent(spark):
+    from ledgerlens.operators import quality
+    rows = [account(1, 1), account(2, 1, account_number="N-1"), account(3, 1, account_type="checking"),
+            account(4, None), account(5, 2)]
+    lg = ledger(spark, accounts=rows)
+    once = quality.insert_or_ignore(lg.accounts)
+    assert sorted(r.account_id for r in once.collect()) == [1, 5]
+    again = quality.insert_or_ignore(lg.accounts, existing=once)
+    assert sorted(r.account_id for r in again.collect()) == [1, 5]
+
+
+def test_table_counts_growth(spark):
+    from ledgerlens.operators import quality
+    small = ledger(spark, txns=[txn(1, 1, "2024-01-01", 1)])
+    big = ledger(spark, txns=[txn(1, 1, "2024-01-01", 1), txn(1, 1, "2024-01-01", 1), txn(2, 1, "2024-01-02", 1)])
+    before = quality.table_counts(small, ["txns"])
+    row = quality.table_counts(big, ["txns"], before=before).collect()[0]
+    assert (row.row_count, row.distinct_ids, row.rows_added) == (3, 2, 2)
