@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,7 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and stream checkpoints below it, so that every
-    executor can reach them and a lost executor does not lose them.
+    executor can reach them and a lost executor does not lose them. A session
+    running in local mode without the setting gets a private folder of its
+    own; on a cluster the setting is required.
     """
     for getter in (lambda: spark.conf.get("spark.checkpoint.dir", None),
                    lambda: spark.sparkContext.getConf().get("spark.checkpoint.dir", None),
@@ -60,6 +63,11 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
         if value:
             return value.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
@@ -71,9 +79,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def materialize(df):
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder set (``spark.checkpoint.dir``), the rows are
-    written there, so a lost executor does not force recomputation from the
-    sources; otherwise they are persisted in executor memory and disk.
+    The rows are written below the checkpoint folder (see ``shared_dir``), so
+    a lost executor does not force recomputation from the sources.
     """
     spark = df.sparkSession
     try:
@@ -81,14 +88,5 @@ def materialize(df):
     except Exception:
         has_dir = False
     if not has_dir:
-        try:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-        except Exception:
-            folder = None
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            has_dir = True
-    if has_dir:
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
