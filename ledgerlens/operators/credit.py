@@ -155,13 +155,15 @@ def recent_activity(ledger: Ledger, as_of=None, days: int = 90) -> DataFrame:
     return per_customer.withColumn("activity_score", score.cast("int"))
 
 
-def credit_scores(ledger: Ledger, as_of=None) -> DataFrame:
+def credit_scores(ledger: Ledger, as_of=None, weights: dict[str, int] | None = None) -> DataFrame:
     """Composite of the five factors on a 300-850 scale, with a letter grade.
 
     With k = 35*payment + 30*utilization + 15*age + 10*mix + 10*activity, the
     composite is k/100 and the score is 300 + (11k + 100) div 200, i.e.
-    300 + 5.5 * composite rounded half-up, in integer arithmetic.
+    300 + 5.5 * composite rounded half-up, in integer arithmetic. ``weights``
+    (whole percents summing to 100) may replace the default factor weights.
     """
+    weights = weights or WEIGHTS
     factors = [
         (payment_history(ledger), "payment_score", "payment"),
         (credit_utilization(ledger), "utilization_score", "utilization"),
@@ -174,7 +176,7 @@ def credit_scores(ledger: Ledger, as_of=None) -> DataFrame:
         scored = scored.join(frame.select("customer_id", column), "customer_id", "left")
     for _, column, name in factors:
         scored = scored.withColumn(column, F.coalesce(F.col(column), F.lit(NO_ACCOUNT_SCORES[name])).cast("int"))
-    k = sum((F.col(column) * WEIGHTS[name] for _, column, name in factors), F.lit(0))
+    k = sum((F.col(column) * weights[name] for _, column, name in factors), F.lit(0))
     scored = scored.withColumn("_k", k)
     credit_score = (F.lit(300) + F.call_function("div", F.col("_k") * 11 + 100, F.lit(200))).cast("int")
     grade = (F.when(credit_score >= 750, "EXCELLENT").when(credit_score >= 670, "GOOD")
