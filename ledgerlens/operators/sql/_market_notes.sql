@@ -1,13 +1,5 @@
 -- candidate notes per posting: stored, stock, coin and volatility
-WITH p AS ({_postings}),
-sq AS (SELECT i.merchant_name, arg_min(q.symbol || ' live: $' || CAST(round(q.price, 2) AS DECIMAL(18,2))::VARCHAR || ' ('
-              || CASE WHEN q.change_pct > 0 THEN '↑' ELSE '↓' END || CAST(round(abs(q.change_pct), 2) AS DECIMAL(18,2))::VARCHAR
-              || '% today)', i.watch_order) AS note
-       FROM instruments i JOIN ({latest_stock_quotes}) q ON q.symbol = i.symbol WHERE i.asset_class = 'STOCK' GROUP BY 1),
-cs AS (SELECT i.merchant_name, arg_min(s.coin || ' live spot: $' || format('{:,.2f}', CAST(round(s.price, 2) AS DOUBLE)) || ' USD', i.watch_order) AS note
-       FROM instruments i JOIN ({_latest_spots}) s ON s.coin = i.symbol WHERE i.asset_class = 'CRYPTO' GROUP BY 1),
-vol AS (SELECT 'High market volatility day — ' || string_agg(symbol, ', ' ORDER BY watch_order) || ' moved >1.5%' AS note
-        FROM ({volatile_symbols}) HAVING count(*) > 0)
+WITH p AS ({_postings}), sq AS ({_stock_notes}), cs AS ({_coin_notes}), vol AS ({_volatility_tag})
 SELECT p.transaction_id, p.market_notes AS stored, sq.note AS stock_note, cs.note AS coin_note,
        CASE WHEN p.txn_type = 'DEBIT' AND CAST(p.amount AS DECIMAL(15,2)) > 500
                  AND CAST(p.txn_date AT TIME ZONE 'UTC' AS DATE) = DATE '2025-01-01' THEN (SELECT note FROM vol) END AS vol_note
