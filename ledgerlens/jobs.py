@@ -8,6 +8,8 @@ folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analytics, credit, fraud, market, model, quality, reports, views
@@ -259,7 +261,14 @@ def flag_review_precision(spark: SparkSession, path: str) -> DataFrame:
 
 
 def confirmed_fraud_model(spark: SparkSession, path: str) -> DataFrame:
-    return model.confirmed_fraud_model(_ledger(spark, path))
+    """Fraud probability per posting; the held-out AUC is written beside the run and logged."""
+    ledger = _ledger(spark, path)
+    scores = model.confirmed_fraud_model(ledger)
+    report = model.held_out_auc(ledger, scores)
+    report.write.parquet(f"{new_run_dir(spark, 'confirmed_fraud_model')}/held_out_report")
+    row = report.first()
+    logging.getLogger("ledgerlens").info("fraud model held-out AUC %s on %s verdicts", row.auc, row.held_out)
+    return scores
 
 
 # ledger quality
