@@ -43,12 +43,18 @@ DECISION_CONDITIONAL = "CONDITIONAL APPROVAL"
 DECISION_APPROVED = "APPROVED"
 
 
-def _with_owner(ledger: Ledger, flagged: DataFrame) -> DataFrame:
-    """Keep flags of existing accounts and add the owning customer."""
+def _with_owner(ledger: Ledger, flagged: DataFrame, owners: bool = True) -> DataFrame:
+    """Keep flags of existing accounts and add the owning customer.
+
+    With ``owners`` false the join is left to the caller (the combined flag
+    table joins all rules' rows to accounts once) and customer_id is NULL.
+    """
+    if not owners:
+        return flagged.withColumn("customer_id", F.lit(None).cast("long"))
     return flagged.join(ledger.accounts.select("account_id", "customer_id"), "account_id")
 
 
-def _large(ledger: Ledger, multiple, baseline) -> DataFrame:
+def _large(ledger: Ledger, multiple, baseline, owners: bool = True) -> DataFrame:
     p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed()).select(
         "transaction_id", "account_id", "txn_type", cents("amount").alias("amount"))
     stats = p.where(baseline).groupBy("account_id").agg(
@@ -56,17 +62,17 @@ def _large(ledger: Ledger, multiple, baseline) -> DataFrame:
     debits = p.where(F.col("txn_type") == "DEBIT")
     flagged = (debits.join(stats, "account_id")
                .where(F.col("amount") * F.col("_n") > F.col("_sum") * F.lit(multiple)))
-    return _with_owner(ledger, flagged).withColumn(
+    return _with_owner(ledger, flagged, owners).withColumn(
         "account_mean", div_half_up(F.col("_sum"), F.col("_n"), 2, precision=15))
 
 
-def large_transactions(ledger: Ledger, multiple: int = 3) -> DataFrame:
+def large_transactions(ledger: Ledger, multiple: int = 3, owners: bool = True) -> DataFrame:
     """Completed debits above ``multiple`` times the account's mean completed debit.
 
     The mean includes the flagged row itself; the test is exact
     (amount * n > multiple * sum).
     """
-    flagged = _large(ledger, multiple, F.col("txn_type") == "DEBIT")
+    flagged = _large(ledger, multiple, F.col("txn_type") == "DEBIT", owners)
     return flagged.select(
         "transaction_id", "account_id", "customer_id",
         F.lit(LARGE_TRANSACTION).alias("flag_type"), F.lit("HIGH").alias("severity"),
@@ -91,7 +97,7 @@ def large_transactions_all_activity(ledger: Ledger, multiple: int = 3) -> DataFr
 
 
 def velocity_flags(ledger: Ledger, minutes: int = 10, min_others: int = 2,
-                   bucket_seconds: int = 86_400) -> DataFrame:
+                   bucket_seconds: int = 86_400, owners: bool = True) -> DataFrame:
     """Postings (any status) with at least ``min_others`` other completed postings
     on the account within ``minutes`` either side, inclusive.
 
@@ -116,14 +122,14 @@ def velocity_flags(ledger: Ledger, minutes: int = 10, min_others: int = 2,
     counted = placed.withColumn("_near", F.sum(F.col("_done").cast("long")).over(window))
     nearby = F.col("_near") - F.col("_done").cast("long")
     flagged = counted.where(F.col("_probe") & (nearby >= min_others)).withColumn("nearby_completed", nearby)
-    return _with_owner(ledger, flagged).select(
+    return _with_owner(ledger, flagged, owners).select(
         "transaction_id", "account_id", "customer_id",
         F.lit(VELOCITY_FRAUD).alias("flag_type"), F.lit("CRITICAL").alias("severity"),
         F.col("nearby_completed").cast("long").alias("nearby_completed"),
         F.lit(f"Multiple rapid transactions detected within {minutes} minutes").alias("description"))
 
 
-def foreign_transaction_flags(ledger: Ledger, home: str = "US") -> DataFrame:
+def foreign_transaction_flags(ledger: Ledger, home: str = "US", owners: bool = True) -> DataFrame:
     """An account's earliest completed postings in each country other than ``home``.
 
     Ties at the earliest instant are all flagged; a posting without a date is
@@ -138,14 +144,14 @@ def foreign_transaction_flags(ledger: Ledger, home: str = "US") -> DataFrame:
               .agg(F.min("txn_date").alias("txn_date")))
     dated = cand.join(firsts, ["account_id", "merchant_country", "txn_date"], "left_semi")
     flagged = dated.unionByName(cand.where(F.col("txn_date").isNull()))
-    return _with_owner(ledger, flagged).select(
+    return _with_owner(ledger, flagged, owners).select(
         "transaction_id", "account_id", "customer_id",
         F.lit(FOREIGN_TRANSACTION).alias("flag_type"), F.lit("MEDIUM").alias("severity"),
         "merchant_country",
         F.concat(F.lit("Transaction from unusual country: "), F.col("merchant_country")).alias("description"))
 
 
-def account_drain_flags(ledger: Ledger, ratio: Decimal | str = "1.5") -> DataFrame:
+def account_drain_flags(ledger: Ledger, ratio: Decimal | str = "1.5", owners: bool = True) -> DataFrame:
     """Account-months whose completed debits exceed ``ratio`` times completed credits (> 0)."""
     ratio = Decimal(str(ratio))
     p = ledger.postings_of("account_id", "status", "txn_date", "txn_type", "amount").where(
@@ -160,7 +166,7 @@ def account_drain_flags(ledger: Ledger, ratio: Decimal | str = "1.5") -> DataFra
                        c.cast(MONEY).alias("total_credits"))
                .withColumn("excess_pct", div_half_up(F.col("total_debits") - F.col("total_credits"),
                                                      F.col("total_credits"), 1, factor=100, precision=12)))
-    return _with_owner(ledger, flagged).select(
+    return _with_owner(ledger, flagged, owners).select(
         F.lit(None).cast("long").alias("transaction_id"), "account_id", "customer_id",
         F.lit(SPENDING_EXCEEDS_INCOME).alias("flag_type"), F.lit("HIGH").alias("severity"),
         "flag_month", "total_debits", "total_credits", F.col("excess_pct").cast(DecimalType(12, 1)),
@@ -169,7 +175,8 @@ def account_drain_flags(ledger: Ledger, ratio: Decimal | str = "1.5") -> DataFra
                  plain_number("excess_pct"), F.lit("%")).alias("description"))
 
 
-def dormant_account_flags(ledger: Ledger, days: int = 60, bucket_seconds: int = 86_400) -> DataFrame:
+def dormant_account_flags(ledger: Ledger, days: int = 60, bucket_seconds: int = 86_400,
+                          owners: bool = True) -> DataFrame:
     """Completed postings more than ``days`` after the account's latest strictly
     earlier completed posting.
 
@@ -190,7 +197,7 @@ def dormant_account_flags(ledger: Ledger, days: int = 60, bucket_seconds: int =
     gaps = (rows.join(carry, ["account_id", "_bucket"]).withColumn("_gap", F.col("_t") - prev)
             .where(F.col("_gap") > F.lit(days * MICROS_PER_DAY)))
     flagged = gaps.withColumn("gap_days", div_half_up(F.col("_gap"), F.lit(MICROS_PER_DAY), 0).cast("int"))
-    return _with_owner(ledger, flagged).select(
+    return _with_owner(ledger, flagged, owners).select(
         "transaction_id", "account_id", "customer_id",
         F.lit(DORMANT_ACCOUNT_ACTIVITY).alias("flag_type"), F.lit("MEDIUM").alias("severity"), "gap_days",
         F.concat(F.lit("Transaction after "), F.col("gap_days").cast("string"),
@@ -223,19 +230,25 @@ def screened(ledger: Ledger) -> Ledger:
 
 
 def fraud_flags(ledger: Ledger, as_of=None) -> DataFrame:
-    """All production rules as one flag table, unreviewed, flagged at ``as_of``."""
+    """All production rules as one flag table, unreviewed, flagged at ``as_of``.
+
+    The rules' rows are combined first and joined to accounts once, for the
+    existence check and the owning customer.
+    """
     ledger = screened(ledger)
-    base = ["flag_type", "transaction_id", "account_id", "customer_id", "severity", "description"]
+    base = ["flag_type", "transaction_id", "account_id", "severity", "description"]
+    no_month = F.lit(None).cast("string").alias("flag_month")
     parts = [
-        large_transactions(ledger).select(*base, F.lit(None).cast("string").alias("flag_month")),
-        velocity_flags(ledger).select(*base, F.lit(None).cast("string").alias("flag_month")),
-        foreign_transaction_flags(ledger).select(*base, F.lit(None).cast("string").alias("flag_month")),
-        account_drain_flags(ledger).select(*base, "flag_month"),
-        dormant_account_flags(ledger).select(*base, F.lit(None).cast("string").alias("flag_month")),
+        large_transactions(ledger, owners=False).select(*base, no_month),
+        velocity_flags(ledger, owners=False).select(*base, no_month),
+        foreign_transaction_flags(ledger, owners=False).select(*base, no_month),
+        account_drain_flags(ledger, owners=False).select(*base, "flag_month"),
+        dormant_account_flags(ledger, owners=False).select(*base, no_month),
     ]
     flags = parts[0]
     for part in parts[1:]:
         flags = flags.unionByName(part)
+    flags = _with_owner(ledger, flags)
     return flags.select(
         flag_id(F.col("flag_type"), F.col("transaction_id"), F.col("account_id"), F.col("flag_month")).alias("flag_id"),
         "flag_type", "transaction_id", "account_id", "customer_id", "flag_month", "severity", "description",
