@@ -76,6 +76,10 @@ def fraud_flags(spark: SparkSession, path: str) -> DataFrame:
     return fraud.fraud_flags(_ledger(spark, path))
 
 
+def flag_volume_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.flag_volume_by_month(_ledger(spark, path))
+
+
 def fraud_summary(spark: SparkSession, path: str) -> DataFrame:
     return fraud.fraud_summary(_ledger(spark, path))
 

@@ -365,3 +365,19 @@ def flag_review_precision(ledger: Ledger, as_of=None, reviewed_flags: DataFrame
     return rows.select("flag_type", F.col("flags").cast("long"), F.col("reviewed").cast("long"),
                        F.col("confirmed").cast("long"),
                        div_half_up(F.col("confirmed"), F.col("reviewed"), 4, precision=6).alias("precision"))
+
+
+def flag_volume_by_month(ledger: Ledger, as_of=None, flags: DataFrame | None = None) -> DataFrame:
+    """Flags per rule and calendar month, with the customers they touch, to watch rule volume over time.
+
+    A transaction flag counts in the month of its posting's txn_date (postings
+    without a date fall under a NULL month); an account-month flag counts in
+    its own month.
+    """
+    f = flags if flags is not None else fraud_flags(ledger, as_of)
+    dates = ledger.postings_of("txn_date").select("transaction_id", month_of("txn_date").alias("_posted_month"))
+    dated = f.join(dates, "transaction_id", "left")
+    month = F.coalesce(F.col("flag_month"), F.col("_posted_month"))
+    return dated.groupBy("flag_type", month.alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("flags"),
+        F.count_distinct("customer_id").cast("long").alias("customers"))
