@@ -1,4 +1,6 @@
 -- account-months whose completed debits exceed 1.5 times completed credits
+SELECT *, 'Month ' || flag_month || ': Debits ($' || regexp_replace(regexp_replace(CAST(total_debits AS VARCHAR), '(\.\d*?)0+$', '\1'), '\.$', '.0') || ') exceeded credits ($' || regexp_replace(regexp_replace(CAST(total_credits AS VARCHAR), '(\.\d*?)0+$', '\1'), '\.$', '.0') || ') by ' || regexp_replace(regexp_replace(CAST(excess_pct AS VARCHAR), '(\.\d*?)0+$', '\1'), '\.$', '.0') || '%' AS description
+FROM (
 WITH p AS ({_postings}),
 m AS (SELECT account_id, strftime(txn_date AT TIME ZONE 'UTC', '%Y-%m') AS flag_month,
              coalesce(sum(CASE WHEN txn_type = 'DEBIT' THEN CAST(amount AS DECIMAL(15,2)) END), 0) AS d,
@@ -10,3 +12,4 @@ SELECT CAST(NULL AS BIGINT) AS transaction_id, m.account_id, a.customer_id, 'SPE
             AS DECIMAL(12,1)) AS excess_pct
 FROM m JOIN accounts a ON a.account_id = m.account_id
 WHERE c > 0 AND d > 1.5 * c
+)
