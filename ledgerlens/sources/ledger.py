@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                 .load().select(*[f.name for f in schema.fields]))
     reader = spark.read.schema(schema).options(**(options or {}))
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = (reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     return reader.format(fmt).load(f"{path.rstrip('/')}/{name}.{fmt}")
 
 
