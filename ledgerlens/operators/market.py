@@ -48,7 +48,7 @@ def _landed(ledger: Ledger, kind: str) -> DataFrame:
     rows = ledger.raw_payloads.where(F.col("kind") == kind)
     if not rows.isStreaming:
         # on a stream, repeats are harmless downstream and dropping them would keep unbounded state
-        rows = rows.dropDuplicates(["payload_id"])
+        rows = rows.distinct()
     return rows.withColumn("_obj", F.from_json("payload", TEXT_MAP))
 
 
@@ -181,7 +181,7 @@ def payload_rejects(ledger: Ledger) -> DataFrame:
     parts = [_quotes(ledger), _intraday(ledger), _overviews(ledger), _spots(ledger), _history(ledger)]
     unknown = ledger.raw_payloads.where(~F.col("kind").isin(*KINDS) | F.col("kind").isNull())
     if not unknown.isStreaming:
-        unknown = unknown.dropDuplicates(["payload_id"])
+        unknown = unknown.distinct()
     out = unknown.withColumn("reason", F.lit("unknown_kind")).select(*cols)
     for part in parts:
         out = out.unionByName(part.where(F.col("reason").isNotNull()).select(*cols))
@@ -225,7 +225,7 @@ def _priced(ledger: Ledger, bucket_seconds: int = 86_400) -> DataFrame:
     coins take the latest history point at or before it, else the latest
     spot. All three lookups run in one bucketed as-of pass over all trades.
     """
-    trades = ledger.trades.dropDuplicates(["trade_id"]).join(_watch(ledger), "symbol")
+    trades = ledger.trades.distinct().join(_watch(ledger), "symbol")
     quotes = parse_stock_quotes(ledger).select("symbol", "fetched_at", "payload_id",
                                                F.col("price").cast(PRICE6).alias("price"))
     history = _history_points(ledger).select(

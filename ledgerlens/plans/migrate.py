@@ -23,7 +23,7 @@ def migrate_ledger(ledger: Ledger, target: str, jdbc_properties: dict | None = N
     for table in LEDGER_ORDER:
         df = ledger.table(table)
         if table == "txns":
-            df = df.dropDuplicates(["transaction_id"])
+            df = df.distinct()  # repeated deliveries are identical rows
         key = key_column(table)
         bad = rejects.where(F.col("table_name") == table).select(F.col("row_id").alias(key)).distinct()
         clean = typed(df.join(bad, key, "left_anti"), table).select(*df.columns)

@@ -58,4 +58,4 @@ def current_flags(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current flag table: per account, the flags of its latest recompute."""
     latest = spark.read.parquet(f"{out_dir}/recomputed").groupBy("account_id").agg(F.max("batch_id").alias("batch_id"))
     flags = spark.read.parquet(f"{out_dir}/flags").join(latest, ["account_id", "batch_id"], "left_semi")
-    return flags.dropDuplicates(["flag_type", "transaction_id", "account_id", "flag_month"]).select(*fraud.FLAG_COLUMNS)
+    return flags.select(*fraud.FLAG_COLUMNS).distinct()
