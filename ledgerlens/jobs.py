@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analytics, credit, fraud, market, model, quality, reports, views
-from ledgerlens.plans import dashboard, ingest, market_run, migrate, risk
+from ledgerlens.plans import dashboard, flags, ingest, market_run, migrate, risk
 from ledgerlens.session import new_run_dir, prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
@@ -257,7 +257,14 @@ def recent_runs(spark: SparkSession, path: str) -> DataFrame:
 
 # reviews and the fraud model
 def replace_flags(spark: SparkSession, path: str) -> DataFrame:
-    return fraud.replace_flags(_ledger(spark, path))
+    return flags.replace_flags(_ledger(spark, path), new_run_dir(spark, "replace_flags"))
+
+
+def rerun_fraud_rule(spark: SparkSession, path: str) -> DataFrame:
+    """The flag table stored a month earlier, after the large-debit rule ran again at five times the mean."""
+    ledger, table_dir = _ledger(spark, path), new_run_dir(spark, "rerun_fraud_rule")
+    flags.replace_flags(ledger, table_dir, as_of="2024-12-01")
+    return flags.rerun_large_transactions(ledger, table_dir, multiple=5)
 
 
 def flag_review_precision(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 from ledgerlens.functions.money import (BIG_MONEY, MICROS_PER_DAY, MONEY, cents, div_half_up, dollars,
                                         idiv)
 from ledgerlens.functions.ranking import rank_desc
-from ledgerlens.operators.common import as_of_lit, completed, month_of
+from ledgerlens.operators.common import as_of_lit, completed, completed_rows, month_of
 from ledgerlens.sources.ledger import Ledger
 
 ZERO = Decimal("0.00")
@@ -61,7 +61,7 @@ def expense_ratio_ranking(ledger: Ledger) -> DataFrame:
 
     Ranked on the unrounded ratio; customers without income share the last rank.
     """
-    p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed())
+    p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed_rows())
     per_account = p.groupBy("account_id").agg(
         _money_sum(_is("txn_type", "DEBIT")).alias("_d"), _money_sum(_is("txn_type", "CREDIT")).alias("_c"))
     per_customer = (per_account.join(ledger.accounts.select("account_id", "customer_id"), "account_id")
@@ -189,7 +189,7 @@ def monthly_trends(ledger: Ledger) -> DataFrame:
 
 def portfolio_cash_flow(ledger: Ledger) -> DataFrame:
     """Bank-wide completed income and expenses per calendar month."""
-    p = ledger.postings_of("status", "txn_date", "txn_type", "amount").where(completed() & F.col("txn_date").isNotNull())
+    p = ledger.postings_of("status", "txn_date", "txn_type", "amount").where(completed_rows() & F.col("txn_date").isNotNull())
     return p.groupBy(month_of("txn_date").alias("month")).agg(
         F.coalesce(_money_sum(_is("txn_type", "CREDIT")), F.lit(ZERO)).cast(BIG_MONEY).alias("income"),
         F.coalesce(_money_sum(_is("txn_type", "DEBIT")), F.lit(ZERO)).cast(BIG_MONEY).alias("expenses"))
@@ -214,7 +214,7 @@ def savings_projections(ledger: Ledger, annual_rate_pct: float = 3.5, months: in
 
 def _segment_inputs(ledger: Ledger, as_of=None) -> DataFrame:
     """Per existing customer with accounts: assets, completed-posting totals and monthly income."""
-    done = ledger.postings_of("account_id", "status", "txn_type", "amount", "txn_date").where(completed())
+    done = ledger.postings_of("account_id", "status", "txn_type", "amount", "txn_date").where(completed_rows())
     per_account = done.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_n"), _money_sum(_is("txn_type", "CREDIT")).alias("_c"),
         _money_sum(_is("txn_type", "DEBIT")).alias("_d"), F.max("txn_date").alias("_last"))

@@ -32,6 +32,11 @@ def completed() -> Column:
     return F.coalesce(F.col("status") == "COMPLETED", F.lit(False))
 
 
+def completed_rows() -> Column:
+    """Filter for status exactly COMPLETED; unlike ``completed`` it reaches the Parquet scan."""
+    return F.col("status") == "COMPLETED"
+
+
 def ratio_at_most(num: Column, den: Column, threshold) -> Column:
     """``num / den <= threshold`` by cross-multiplication (exact); NULL when ``den`` is 0."""
     t = F.lit(threshold)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions.money import MICROS_PER_DAY, MONEY, cents, div_half_up, plain_number
-from ledgerlens.operators.common import as_of_lit, completed, month_of
-from ledgerlens.session import materialize
+from ledgerlens.operators.common import as_of_lit, completed, completed_rows, month_of
+from ledgerlens.plans.io import write_and_read
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.ledger import Ledger, with_postings
 
 # Flag types and their severities, as stored in the flag table.
@@ -55,12 +56,15 @@ def _with_owner(ledger: Ledger, flagged: DataFrame, owners: bool = True) -> Data
 
 
 def _large(ledger: Ledger, multiple, baseline, owners: bool = True) -> DataFrame:
-    p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed()).select(
+    p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed_rows()).select(
         "transaction_id", "account_id", "txn_type", cents("amount").alias("amount"))
     stats = p.where(baseline).groupBy("account_id").agg(
         F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     debits = p.where(F.col("txn_type") == "DEBIT")
-    flagged = (debits.join(stats, "account_id")
+    # Keyed by text, the statistics get a shuffle of their own; only then can adaptive execution
+    # split the postings of a busy account over several tasks.
+    by_text = stats.select(F.col("account_id").cast("string").alias("_account"), "_sum", "_n")
+    flagged = (debits.join(by_text, F.col("account_id").cast("string") == F.col("_account"))
                .where(F.col("amount") * F.col("_n") > F.col("_sum") * F.lit(multiple)))
     return _with_owner(ledger, flagged, owners).withColumn(
         "account_mean", div_half_up(F.col("_sum"), F.col("_n"), 2, precision=15))
@@ -137,7 +141,7 @@ def foreign_transaction_flags(ledger: Ledger, home: str = "US", owners: bool = T
     stored, so a lower-case home code counts as foreign.
     """
     cand = (ledger.postings_of("account_id", "status", "merchant_country", "txn_date")
-            .where(completed() & F.col("merchant_country").isNotNull()
+            .where(completed_rows() & F.col("merchant_country").isNotNull()
                                   & (F.col("merchant_country") != home))
             .select("transaction_id", "account_id", "merchant_country", "txn_date"))
     firsts = (cand.where(F.col("txn_date").isNotNull()).groupBy("account_id", "merchant_country")
@@ -186,7 +190,7 @@ def dormant_account_flags(ledger: Ledger, days: int = 60, bucket_seconds: int =
     (account, bucket).
     """
     b = bucket_seconds * 1_000_000
-    rows = (ledger.postings_of("account_id", "status", "txn_date").where(completed() & F.col("txn_date").isNotNull())
+    rows = (ledger.postings_of("account_id", "status", "txn_date").where(completed_rows() & F.col("txn_date").isNotNull())
             .select("transaction_id", "account_id", F.unix_micros("txn_date").alias("_t"))
             .withColumn("_bucket", F.floor(F.col("_t") / b)))
     last_in_bucket = rows.groupBy("account_id", "_bucket").agg(F.max("_t").alias("_last"))
@@ -216,15 +220,13 @@ SCREEN_COLUMNS = ["transaction_id", "account_id", "txn_date", "amount", "txn_typ
 
 def screened(ledger: Ledger) -> Ledger:
     """The ledger with its postings narrowed to the screening columns, de-duplicated once
-    and materialized, so the five rules share one dedup shuffle instead of running five.
-
-    The stored copy keeps its hash partitioning on transaction_id, so the
-    rules' own de-duplication finds the rows already clustered and adds no
-    exchange.
+    and stored as Parquet in the shared folder, so the five rules share one dedup shuffle
+    and each reads only the columns and completed rows that it needs.
     """
     if ledger.frames.get("_screened") is not None:
         return ledger
-    out = with_postings(ledger, materialize(ledger.postings_of(*SCREEN_COLUMNS)))
+    narrow = write_and_read(ledger.postings_of(*SCREEN_COLUMNS), new_run_dir(ledger.spark, "screened"))
+    out = with_postings(ledger, narrow)
     out.frames["_screened"] = True
     return out
 
@@ -248,14 +250,23 @@ def fraud_flags(ledger: Ledger, as_of=None) -> DataFrame:
     flags = parts[0]
     for part in parts[1:]:
         flags = flags.unionByName(part)
-    flags = _with_owner(ledger, flags)
-    return flags.select(
+    return _as_flags(_with_owner(ledger, flags), as_of)
+
+
+def _as_flags(found: DataFrame, as_of) -> DataFrame:
+    """Rule rows with their key, in the columns of the flag table, not yet reviewed."""
+    return found.select(
         flag_id(F.col("flag_type"), F.col("transaction_id"), F.col("account_id"), F.col("flag_month")).alias("flag_id"),
         "flag_type", "transaction_id", "account_id", "customer_id", "flag_month", "severity", "description",
         as_of_lit(as_of).alias("flagged_at"), F.lit(False).alias("is_reviewed"),
         F.lit(False).alias("is_confirmed_fraud"))
 
 
+def large_transaction_flags(ledger: Ledger, multiple: int = 3, as_of=None) -> DataFrame:
+    """The large-debit rule alone, as rows of the flag table."""
+    return _as_flags(large_transactions(ledger, multiple).withColumn("flag_month", F.lit(None).cast("string")), as_of)
+
+
 def summarize_flags(customers: DataFrame, flags: DataFrame) -> DataFrame:
     """Per-customer flag counts by severity, sorted distinct flag types and risk level."""
     sev = F.col("severity")
@@ -346,12 +357,6 @@ def replace_flags(ledger: Ledger, as_of=None, flags: DataFrame | None = None) ->
         F.coalesce(F.col("_latest.confirmed"), F.lit(False)).alias("is_confirmed_fraud"))
 
 
-def replace_rule_flags(stored: DataFrame, fresh: DataFrame, flag_type: str) -> DataFrame:
-    """A stored flag table with one rule's rows swapped for ``fresh`` (which may be empty)."""
-    return stored.where(F.col("flag_type") != flag_type).unionByName(
-        fresh.where(F.col("flag_type") == flag_type))
-
-
 def flag_review_precision(ledger: Ledger, as_of=None, reviewed_flags: DataFrame | None = None) -> DataFrame:
     """Per rule: current flags, reviewed ones, confirmed ones and precision (confirmed / reviewed)."""
     f = reviewed_flags if reviewed_flags is not None else replace_flags(ledger, as_of)

@@ -15,6 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions.asof import Lookup, asof_lookup
 from ledgerlens.functions.money import MONEY, PRICE4, PRICE6, cents, fixed, grouped, plain_number
@@ -32,6 +33,8 @@ TRADE_CATEGORIES = [("Investments", "EXPENSE"), ("Dividends", "INCOME"), ("Crypt
 # Note texts: arrows for a stock's day move, and the volatility tag (em dash U+2014).
 UP, DOWN = "↑", "↓"
 BOARD_UP, BOARD_DOWN = "▲", "▼"
+# Last second of the year 9999; a greater number is no time in seconds.
+LAST_SECOND = 253_402_300_799
 VOLATILE_PREFIX = "High market volatility day — "
 
 
@@ -49,7 +52,21 @@ def _landed(ledger: Ledger, kind: str) -> DataFrame:
     if not rows.isStreaming:
         # on a stream, repeats are harmless downstream and dropping them would keep unbounded state
         rows = rows.distinct()
-    return rows.withColumn("_obj", F.from_json("payload", TEXT_MAP))
+    return rows.withColumn("_obj", F.when(_one_object(F.col("payload")), F.from_json("payload", TEXT_MAP)))
+
+
+def _one_object(payload: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The reader stops after the first value, so the text is read as the sole element of a list.
+    """
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")
+    return (F.size(elements) == 1) & elements[0].startswith("{")
+
+
+def _member(name: str, kind: str = TEXT_MAP) -> Column:
+    """A member of the payload's object, NULL unless it has the JSON type ``kind``; text that holds JSON does not count."""
+    return F.from_json("payload", f"struct<`{name}`: {kind}>")[name]
 
 
 def _reason(no_data: Column, bad_number: Column) -> Column:
@@ -61,7 +78,7 @@ def _reason(no_data: Column, bad_number: Column) -> Column:
 
 def _quotes(ledger: Ledger) -> DataFrame:
     d = _landed(ledger, "quote")
-    q = F.from_json(F.col("_obj").getItem("Global Quote"), TEXT_MAP)
+    q = _member("Global Quote")
     d = d.withColumn("_q", q)
     price_text = F.col("_q").getItem("05. price")
     pct_text = F.regexp_replace(F.col("_q").getItem("10. change percent"), r"^[\s%]+|[\s%]+$", "")
@@ -86,7 +103,7 @@ def parse_stock_quotes(ledger: Ledger) -> DataFrame:
 
 def _intraday(ledger: Ledger, interval: str = "60min", n: int = 20) -> DataFrame:
     d = _landed(ledger, "intraday")
-    series = F.from_json(F.col("_obj").getItem(f"Time Series ({interval})"), TEXT_MAP)
+    series = _member(f"Time Series ({interval})")
     d = d.withColumn("_series", series)
     taken = F.slice(F.map_entries("_series"), 1, n)
 
@@ -134,7 +151,7 @@ def parse_company_overviews(ledger: Ledger) -> DataFrame:
 
 def _spots(ledger: Ledger) -> DataFrame:
     d = _landed(ledger, "spot")
-    d = d.withColumn("_data", F.from_json(F.col("_obj").getItem("data"), TEXT_MAP))
+    d = d.withColumn("_data", _member("data"))
     d = d.withColumn("price", _num(F.col("_data").getItem("amount"), PRICE6))
     return d.withColumn("reason", _reason(F.col("_data").isNull(), F.col("price").isNull()))
 
@@ -148,13 +165,13 @@ def parse_crypto_spots(ledger: Ledger) -> DataFrame:
 
 def _history(ledger: Ledger, n: int = 30) -> DataFrame:
     d = _landed(ledger, "history")
-    data = F.from_json(F.col("_obj").getItem("data"), TEXT_MAP)
-    d = d.withColumn("_prices", F.from_json(data.getItem("prices"), "array<string>"))
+    d = d.withColumn("_prices", _member("data", "struct<prices: array<string>>")["prices"])
 
     def point(element, i):
         m = F.from_json(element, TEXT_MAP)
         t = m.getItem("time")
-        when = (F.when(t.rlike(r"^\d+$"), F.timestamp_seconds(t.try_cast("long")))
+        seconds = t.try_cast("long")
+        when = (F.when(t.rlike(r"^\d+$"), F.timestamp_seconds(F.when(seconds <= LAST_SECOND, seconds)))
                 .otherwise(F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))))
         return F.struct((i + 1).cast("int").alias("position"), when.alias("price_time"),
                         _num(m.getItem("price"), PRICE6).alias("price"))
@@ -260,15 +277,18 @@ def _post(ledger: Ledger, asset_class: str, buy_category: str, sell_category: st
     priced = _priced(ledger).where((F.col("asset_class") == asset_class) & F.col("side").isin("BUY", "SELL")
                                    & F.col("quantity").isNotNull() & (F.col("quantity") > 0))
     posted = priced.join(eligible_accounts(ledger).select("account_id"), "account_id", "left_semi")
-    qty = F.col("quantity").cast(PRICE6)
+    # twelve decimals times the price's six are exact; quantities too large for them keep six
+    fine, coarse = F.col("quantity").try_cast(DecimalType(20, 12)), F.col("quantity").cast(PRICE6)
+    value = F.coalesce(F.round(fine * F.col("price").try_cast(DecimalType(16, 6)), 2).cast(MONEY),
+                       F.round(coarse * F.col("price"), 2).cast(MONEY))
     buy = F.col("side") == "BUY"
     return posted.select(
         "trade_id", "account_id",
         F.when(buy, buy_category).otherwise(sell_category).alias("category_name"),
         F.when(buy, "DEBIT").otherwise("CREDIT").alias("txn_type"),
         F.col("traded_at").alias("txn_date"),
-        F.round(qty * F.col("price"), 2).cast(MONEY).alias("amount"),
-        F.concat(F.col("side"), F.lit(" "), plain_number(qty),
+        value.alias("amount"),
+        F.concat(F.col("side"), F.lit(" "), F.coalesce(plain_number(fine), plain_number(coarse)),
                  F.lit(" shares of " if asset_class == "STOCK" else " "), F.col("symbol"),
                  F.lit(" @ $"), price_text(F.col("price"))).alias("description"),
         "merchant_name", F.lit(city).alias("merchant_city"), F.lit("US").alias("merchant_country"),

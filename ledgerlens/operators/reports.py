@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions.money import BIG_MONEY, MONEY, cents, div_half_up
 from ledgerlens.operators import analytics, credit, fraud
-from ledgerlens.operators.common import completed
+from ledgerlens.operators.common import completed_rows
 from ledgerlens.sources.ledger import Ledger
 
 # Score-chart bands (inclusive bounds), in chart order.
@@ -67,7 +67,7 @@ def top_spending_categories(ledger: Ledger, k: int = 8) -> DataFrame:
     """The k expense categories with the largest completed debits (ties by name)."""
     cats = F.broadcast(ledger.categories.where(F.col("category_type") == "EXPENSE")
                        .select("category_id", "category_name", "category_type"))
-    p = ledger.postings_of("category_id", "status", "txn_type", "amount").where(completed() & (F.col("txn_type") == "DEBIT"))
+    p = ledger.postings_of("category_id", "status", "txn_type", "amount").where(completed_rows() & (F.col("txn_type") == "DEBIT"))
     per_cat = p.groupBy("category_id").agg(F.sum(cents("amount")).alias("_s"))
     totals = per_cat.join(cats, "category_id").groupBy("category_name", "category_type").agg(
         F.sum("_s").cast(BIG_MONEY).alias("total"))
