@@ -235,7 +235,7 @@ def _watch(ledger: Ledger) -> DataFrame:
     return F.broadcast(ledger.instruments.select("symbol", "asset_class", "merchant_name", "watch_order"))
 
 
-def _priced(ledger: Ledger, bucket_seconds: int = 86_400) -> DataFrame:
+def priced(ledger: Ledger, bucket_seconds: int = 86_400) -> DataFrame:
     """Distinct trades on watched symbols with the price as of their trade time.
 
     Stocks take the latest readable quote fetched at or before the trade;
@@ -268,15 +268,15 @@ def _priced(ledger: Ledger, bucket_seconds: int = 86_400) -> DataFrame:
 
 def price_trades(ledger: Ledger) -> DataFrame:
     """Each watched trade's price as of its trade time, and where the price came from."""
-    return _priced(ledger).select("trade_id", "symbol", "asset_class", F.col("price").cast(PRICE6),
+    return priced(ledger).select("trade_id", "symbol", "asset_class", F.col("price").cast(PRICE6),
                                   "price_source", "priced_at")
 
 
 def _post(ledger: Ledger, asset_class: str, buy_category: str, sell_category: str, city: str,
-          price_text) -> DataFrame:
-    priced = _priced(ledger).where((F.col("asset_class") == asset_class) & F.col("side").isin("BUY", "SELL")
+          price_text, trades: DataFrame | None) -> DataFrame:
+    wanted = (trades if trades is not None else priced(ledger)).where((F.col("asset_class") == asset_class) & F.col("side").isin("BUY", "SELL")
                                    & F.col("quantity").isNotNull() & (F.col("quantity") > 0))
-    posted = priced.join(eligible_accounts(ledger).select("account_id"), "account_id", "left_semi")
+    posted = wanted.join(eligible_accounts(ledger).select("account_id"), "account_id", "left_semi")
     # twelve decimals times the price's six are exact; quantities too large for them keep six
     fine, coarse = F.col("quantity").try_cast(DecimalType(20, 12)), F.col("quantity").cast(PRICE6)
     value = F.coalesce(F.round(fine * F.col("price").try_cast(DecimalType(16, 6)), 2).cast(MONEY),
@@ -295,14 +295,17 @@ def _post(ledger: Ledger, asset_class: str, buy_category: str, sell_category: st
         F.lit("ONLINE").alias("channel"), F.lit("COMPLETED").alias("status"))
 
 
-def post_stock_trades(ledger: Ledger) -> DataFrame:
-    """Priced stock orders as ledger postings: buys debit Investments, sells credit Dividends."""
-    return _post(ledger, "STOCK", "Investments", "Dividends", "New York", lambda p: fixed(p, 2))
+def post_stock_trades(ledger: Ledger, trades: DataFrame | None = None) -> DataFrame:
+    """Priced stock orders as ledger postings: buys debit Investments, sells credit Dividends.
+
+    ``trades`` may hold the rows of ``priced`` from an earlier pass.
+    """
+    return _post(ledger, "STOCK", "Investments", "Dividends", "New York", lambda p: fixed(p, 2), trades)
 
 
-def post_crypto_trades(ledger: Ledger) -> DataFrame:
+def post_crypto_trades(ledger: Ledger, trades: DataFrame | None = None) -> DataFrame:
     """Priced coin orders as ledger postings: buys debit Crypto, sells credit Crypto Sale."""
-    return _post(ledger, "CRYPTO", "Crypto", "Crypto Sale", "Online", lambda p: grouped(p, 2))
+    return _post(ledger, "CRYPTO", "Crypto", "Crypto Sale", "Online", lambda p: grouped(p, 2), trades)
 
 
 def _stock_notes(ledger: Ledger) -> DataFrame:

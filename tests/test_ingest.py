@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import credit, fraud
 from ledgerlens.plans.ingest import ledger_ingest
+from ledgerlens.plans.migrate import migrate_ledger
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.ledger import load_ledger
 from ledgerlens.sources.schemas import LEDGER_TABLES
@@ -65,3 +66,18 @@ def test_json_and_csv_round_trip(spark, data_dir):
         copy = load_ledger(spark, folder, fmt)
         assert rows(credit.credit_scores(copy)) == rows(credit.credit_scores(lg))
         assert rows(fraud.velocity_flags(copy)) == rows(fraud.velocity_flags(lg))
+
+
+def test_money_out_of_range_is_quarantined_and_reported(spark, data_dir):
+    src, lg = fresh(spark, "landed"), load_ledger(spark, f"{data_dir}/sf0.001")
+    for t in LEDGER_TABLES:
+        frame = lg.table(t)
+        if t == "accounts":
+            frame = frame.withColumn("balance", F.when(F.col("account_id") == 1, 1e37).otherwise(F.col("balance")))
+        frame.write.parquet(f"{src}/{t}.parquet")
+    out = fresh(spark, "ingest")
+    ledger_ingest(spark, src, out)
+    bad = spark.read.parquet(f"{out}/quarantine/accounts").where("rule = 'OUT_OF_RANGE'").collect()
+    assert [(r.row_key, r.column_name) for r in bad] == [(1, "balance")]
+    rejects = migrate_ledger(load_ledger(spark, src), fresh(spark, "migrated")).where("rule = 'out_of_range'").collect()
+    assert [(r.row_id, r.column_name) for r in rejects] == [(1, "balance")]

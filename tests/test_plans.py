@@ -33,4 +33,25 @@ def test_scan_is_pruned_and_filtered(spark, data_dir):
     assert scans
     for s in scans:
         assert "description" not in s and "merchant_name" not in s
-        assert "COMPLETED" in s
+        assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(status,COMPLETED\)", s)
+
+
+def test_busy_account_is_split(spark, data_dir):
+    """With thresholds scaled to the small table, adaptive execution splits the busiest account's postings."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.shuffle.partitions": "40",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    # jobs set the usual target size themselves, so these are set after the plan is described
+    df = jobs.large_transactions(spark, f"{data_dir}/sf0.01")
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = df.select("*")
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
