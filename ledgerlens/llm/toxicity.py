@@ -93,7 +93,7 @@ def _vocabulary(sample: DataFrame, n_toxic: int, n_clean: int, size: int, least:
 
 def fit_weights(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, n_features: int,
                 penalty: float, steps: int = 600, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient descent with momentum.
+    """Logistic regression by gradient descent with adaptive steps.
 
     ``rows`` and ``swapped`` hold the feature positions of each text before and
     after its identity terms are swapped; ``penalty`` weighs the squared
@@ -109,19 +109,21 @@ def fit_weights(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.nd
     row_a, column_a = flat([rows[i] for i in pairs])
     row_b, column_b = flat([swapped[i] for i in pairs])
     weights, bias = np.zeros(n_features), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    scale = np.sqrt(np.bincount(column, minlength=n_features) / len(rows) + 1e-3)
-    speed, bias_speed = np.zeros(n_features), 0.0
-    for _ in range(steps):
+    share = np.bincount(column, minlength=n_features) / len(rows)
+    mean, square = np.zeros(n_features + 1), np.zeros(n_features + 1)
+    for step in range(1, steps + 1):
         margin = np.bincount(row, weights[column], len(rows)) + bias
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(rows)
-        slope = np.bincount(column, error[row], n_features) + decay * weights * scale**2
+        slope = np.bincount(column, error[row], n_features) + decay * weights * (share + 1e-3)
         if len(pairs):
             change = (np.bincount(row_a, weights[column_a], len(pairs))
                       - np.bincount(row_b, weights[column_b], len(pairs))) * 2 * penalty / len(pairs)
             slope += np.bincount(column_a, change[row_a], n_features) - np.bincount(column_b, change[row_b], n_features)
-        speed = 0.9 * speed - 0.2 * slope / scale
-        bias_speed = 0.9 * bias_speed - 0.2 * error.sum()
-        weights, bias = weights + speed, bias + bias_speed
+        slope = np.append(slope, error.sum())
+        mean += 0.1 * (slope - mean)
+        square += 0.01 * (slope**2 - square)
+        move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights, bias = weights - move[:-1], bias - move[-1]
     return weights, bias
 
 
@@ -148,7 +150,7 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
             yield pd.DataFrame({"label": batch["label"], "own": [known.of(w) for w in words],
                                 "swapped": [known.of({other.get(x, x) for x in w}) for w in words]})
 
-    rows = sample.mapInPandas(positions, "label int, own array<int>, swapped array<int>").toPandas()
+    rows = sample.mapInPandas(positions, "label int, own array<int>, swapped array<int>").toArrow().to_pandas()
     weights, bias = fit_weights(rows["own"].tolist(), rows["swapped"].tolist(), rows["label"].to_numpy(float),
                                 len(names), penalty)
     return ToxicityModel(features, weights, bias)

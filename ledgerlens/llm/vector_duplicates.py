@@ -139,7 +139,7 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     valid = rows.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     classes = stored(valid.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                      .where("vec_id is not null"), "vectors")
-    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("vector").toPandas()
+    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("vector").toArrow().to_pandas()
     if sample.empty:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
