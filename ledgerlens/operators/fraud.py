@@ -12,6 +12,7 @@ the shuffle, and join it back.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -238,18 +239,21 @@ def fraud_flags(ledger: Ledger, as_of=None) -> DataFrame:
     existence check and the owning customer.
     """
     ledger = screened(ledger)
-    base = ["flag_type", "transaction_id", "account_id", "severity", "description"]
-    no_month = F.lit(None).cast("string").alias("flag_month")
-    parts = [
-        large_transactions(ledger, owners=False).select(*base, no_month),
-        velocity_flags(ledger, owners=False).select(*base, no_month),
-        foreign_transaction_flags(ledger, owners=False).select(*base, no_month),
-        account_drain_flags(ledger, owners=False).select(*base, "flag_month"),
-        dormant_account_flags(ledger, owners=False).select(*base, no_month),
-    ]
-    flags = parts[0]
-    for part in parts[1:]:
-        flags = flags.unionByName(part)
+    return flag_table(ledger, [
+        large_transactions(ledger, owners=False), velocity_flags(ledger, owners=False),
+        foreign_transaction_flags(ledger, owners=False), account_drain_flags(ledger, owners=False),
+        dormant_account_flags(ledger, owners=False)], as_of)
+
+
+def rule_rows(found: DataFrame) -> DataFrame:
+    """A rule's rows in the columns that all rules share; only account-month flags have a month."""
+    month = F.col("flag_month") if "flag_month" in found.columns else F.lit(None).cast("string").alias("flag_month")
+    return found.select("flag_type", "transaction_id", "account_id", "severity", "description", month)
+
+
+def flag_table(ledger: Ledger, rules: list[DataFrame], as_of=None) -> DataFrame:
+    """The rows of several rules as one flag table, for accounts that exist."""
+    flags = reduce(DataFrame.unionByName, map(rule_rows, rules))
     return _as_flags(_with_owner(ledger, flags), as_of)
 
 
