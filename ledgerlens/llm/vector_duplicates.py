@@ -7,7 +7,8 @@ vectors of one leaf are compared, exactly.
 
 The splits are fitted on a bounded sample; every vector then passes through all
 trees. A pair that meets in several leaves counts in the first of them, so links
-are counted without listing pairs. A leaf that stays large, such as a big group
+are counted without listing pairs; each linked vector passes on the smallest id
+that it reaches over the links counted with it. A leaf that stays large, such as a big group
 of near copies which no direction can split, is cut into chunks that are
 compared in separate tasks.
 """
@@ -98,6 +99,27 @@ def leaf_links(leaf: int, left: pd.DataFrame, right: pd.DataFrame, least_cosine:
     return links & (passed(left) @ passed(right).T == 0)
 
 
+def group_heads(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and every column of ``links``, the smallest id that it reaches over links, its own included.
+
+    ``left`` and ``right`` are the ids of the rows and the columns.
+    """
+    row_heads, column_heads, back = left.copy(), right.copy(), np.ascontiguousarray(links.T)
+    done = ~links.any(axis=1)
+    for start in np.flatnonzero(~done):
+        if done[start]:
+            continue
+        in_rows, in_columns, rows = np.zeros(len(left), bool), np.zeros(len(right), bool), np.array([start])
+        while len(rows):
+            in_rows[rows] = True
+            columns = np.flatnonzero(links[rows].any(axis=0) & ~in_columns)
+            in_columns[columns] = True
+            rows = np.flatnonzero(back[columns].any(axis=0) & ~in_rows)
+        row_heads[in_rows] = column_heads[in_columns] = min(left[in_rows].min(), right[in_columns].min())
+        done |= in_rows
+    return row_heads, column_heads
+
+
 def _compare(least_cosine: float):
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         leaf, parts = int(block["leaf"].iloc[0]), block["part"].to_numpy()
@@ -111,11 +133,11 @@ def _compare(least_cosine: float):
         found = []
         for left, right, both in pairs:
             links = leaf_links(leaf, left, right, least_cosine)
-            for side, other, linked in [(left, right, links), (right, left, links.T)][:1 + both]:
-                any_link = linked.any(axis=1)
+            heads = group_heads(links, left["vec_id"].to_numpy(), right["vec_id"].to_numpy())
+            for side, other, linked, head in [(left, right, links, heads[0]), (right, left, links.T, heads[1])][:1 + both]:
                 found.append(pd.DataFrame({
                     "vec_id": side["vec_id"].to_numpy(), "n_links": linked @ other["copies"].to_numpy(),
-                    "linked_to": other["vec_id"].to_numpy()[linked.argmax(axis=1)]})[any_link])
+                    "linked_to": head})[linked.any(axis=1)])
         return pd.concat(found)
     return compare
 

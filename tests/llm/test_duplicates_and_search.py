@@ -84,6 +84,16 @@ def test_vector_duplicates_match_all_pairs(spark):
     assert vector_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_linked_in_a_chain_are_one_group(spark):
+    """Neighbours on an arc are 15 degrees apart (cosine 0.966), so only they are linked."""
+    order = [1, 3, 4, 2, 9, 5, 8, 6]
+    arc = [(i, [float(np.cos(k * np.pi / 12)), float(np.sin(k * np.pi / 12))]) for k, i in enumerate(order)]
+    table = spark.createDataFrame(arc, "vec_id long, embedding array<double>")
+    for leaf_size in (1_000, 2):  # one leaf, and one cut into chunks
+        found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_duplicates(table, leaf_size=leaf_size).collect()}
+        assert found == {i: (1 if i in (1, 6) else 2, 1, i == 1) for i in order}
+
+
 def test_exact_top_k_matches_a_full_scan(spark):
     table = vector_table(spark)
     vectors = {i: np.floor(64 * v) for i, v in usable(table.collect()).items()}
