@@ -71,6 +71,18 @@ def test_likelihood_prefers_real_order(spark, awkward_docs):
     assert odd[1].log_likelihood == 0 and odd[2].mean_log_likelihood is None and odd[6].n_words == 20_000
 
 
+@pytest.mark.parametrize("held", [0, 150, 200_000])
+def test_likelihood_tells_words_of_one_class_apart(spark, held):
+    """Beyond the most frequent words, those with equal checksums modulo 16 share a class."""
+    names = [w for w in (f"name{i}" for i in range(3_000)) if zlib.crc32(w.encode()) % 16 == 3][:3]
+    often, once, unseen = names
+    texts = [" ".join(f"usual{i}" for i in range(120))] * 30 + [often] * 9 + [once]
+    model = fit_window_model(spark.createDataFrame([(t,) for t in texts], "text string"), held=held)
+    rows = score_documents(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string"), model)
+    score = {names[r.doc_id]: r.log_likelihood for r in rows.collect()}
+    assert np.isclose(score[often] - score[unseen], np.log(10)) and np.isclose(score[once] - score[unseen], np.log(2))
+
+
 def test_segmentation_is_lossless_varied_and_exact_without_dropout(spark, awkward_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
