@@ -2,14 +2,16 @@
 
 A merge-type (BPE) model joins neighbouring pieces, the best-scored pair first.
 With dropout, some candidate merges are skipped, so a word is cut differently
-from time to time, which makes a model trained on the ids robust. Here a keyed
-hash of the word, the place of the merge and a seed decides what is skipped:
-the same seed always gives the same ids, on any cluster and after any failure.
+from time to time, which makes a model trained on the ids robust. Here a hash of
+the document's id, the word's place in it, the place of the merge and a seed
+decides what is skipped: every occurrence of a word is cut anew, and the same
+seed always gives the same ids, on any cluster and after any failure.
 
 Pieces never span a line end or a space after other signs, so a text's ids are
-those of its words in a row. Each distinct word is cut in a few variants, which
-its occurrences take in turn. Short words are merged together as arrays; long
-ones take their merges from an agenda.
+those of its words in a row. The merges of each distinct word without dropout are
+remembered; an occurrence that skips none of them has the same ids, and only the
+others are merged again. Short words are merged together as arrays; long ones
+take their merges from an agenda.
 """
 
 from __future__ import annotations
@@ -18,15 +20,15 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shingles import mix
+from ledgerlens.llm.shingles import WORD_FACTOR, mix
 
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
 NONE = np.iinfo(np.int32).max
@@ -47,10 +49,10 @@ class MergeDropout:
 
     REMEMBERED = 1_000_000
 
-    def __init__(self, path: str, dropout: float, seed: int, variants: int):
+    def __init__(self, path: str, dropout: float, seed: int):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        self.limit, self.seed, self.variants = int(dropout * MASK), seed, variants
+        self.limit, self.seed = int(dropout * MASK), seed
         self.bytes_of = [b""] * size
         self.byte_ids = np.zeros(256, np.int32)
         pieces = {}
@@ -84,35 +86,45 @@ class MergeDropout:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: list[dict[str, int]] = [{} for _ in range(self.variants)]
-        self.starts, self.counts, self.pool = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.known: dict[str, int] = {}
+        self.counts, self.pool = np.empty(0, np.int64), np.empty(0, np.int32)
+        self.n_merges, self.places = np.empty(0, np.int64), np.empty(0, np.uint64)
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def _ranks(self, left: np.ndarray, right: np.ndarray, key: np.ndarray | None, start: np.ndarray,
+               end: np.ndarray) -> np.ndarray:
         """Rank of the piece that each pair would make; NONE if it makes none or the merge is skipped."""
         pair = (left.astype(np.int64) << 32) + right
         at = np.minimum(np.searchsorted(self.merge_keys, pair), len(self.merge_keys) - 1)
         found = (self.merge_keys[at] == pair) & (left >= 0) & (right >= 0)
-        if self.limit:
+        if self.limit and key is not None:
             place = (start.astype(np.uint64) << np.uint64(32)) + end.astype(np.uint64)
             found &= mix(key ^ mix(place)) >= np.uint64(self.limit)
         return np.where(found, self.merge_ranks[at], NONE)
 
-    def merge_short(self, words: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """What is left of the words after all merges: starts in the joined words, and symbols."""
+    def merge_short(self, words: list[str], keys: np.ndarray | list[int] | None,
+                    made: list[tuple] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """What is left of the words after all merges: starts in the joined words, and symbols.
+
+        Without ``keys`` no merge is skipped. ``made`` receives the merges: word, start and end of each.
+        """
         sizes = np.array([len(w) for w in words])
         symbols = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
         word = np.repeat(np.arange(len(words)), sizes)
         first = np.cumsum(sizes) - sizes
         start = np.arange(len(symbols)) - first[word]
         position = np.arange(len(symbols))  # of each symbol in the joined words
-        key = np.array(keys, np.uint64)
+        key = None if keys is None else np.array(keys, np.uint64)
+
+        def key_of(rows: np.ndarray) -> np.ndarray | None:
+            return None if key is None else key[word[rows]]
+
         merged = symbols.copy()
         alive = np.ones(len(symbols), bool)
         end = start + 1
         last = np.append(word[1:] != word[:-1], True)
         rank = np.full(len(symbols), NONE, np.int32)
         pairs = np.flatnonzero(~last)
-        rank[pairs] = self._ranks(symbols[pairs], symbols[pairs + 1], key[word[pairs]], start[pairs], end[pairs + 1])
+        rank[pairs] = self._ranks(symbols[pairs], symbols[pairs + 1], key_of(pairs), start[pairs], end[pairs + 1])
         while len(symbols):
             heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             # rank and place in one number: the best pair of each word, the leftmost among equals
@@ -121,6 +133,8 @@ class MergeDropout:
             at = best[going] & 0xFFFFFFFF
             if not len(at):
                 break
+            if made is not None:
+                made.append((word[at], start[at], end[at + 1]))
             symbols[at] = self.piece_at[rank[at]]
             merged[position[at]] = symbols[at]
             alive[position[at + 1]] = False
@@ -134,11 +148,11 @@ class MergeDropout:
             changed = np.unique(np.concatenate([moved, moved[moved > 0] - 1]))
             rank[changed] = NONE
             changed = changed[~last[changed]]
-            rank[changed] = self._ranks(symbols[changed], symbols[changed + 1], key[word[changed]], start[changed],
+            rank[changed] = self._ranks(symbols[changed], symbols[changed + 1], key_of(changed), start[changed],
                                         end[changed + 1])
         return np.flatnonzero(alive), merged[alive]
 
-    def merge_long(self, word: str, key: int) -> tuple[np.ndarray, np.ndarray]:
+    def merge_long(self, word: str, key: int | None, made: list[tuple] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The same for one word, with its merges taken from an agenda."""
         symbols = self.symbol_of[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)].tolist()
         end, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
@@ -148,7 +162,7 @@ class MergeDropout:
             right = end[left]
             if right < len(symbols) and (piece := self.merges.get((symbols[left], symbols[right]))) is not None:
                 place = ((left << 32) + end[right]) & MASK
-                if not self.limit or _mix(key ^ _mix(place)) >= self.limit:
+                if not self.limit or key is None or _mix(key ^ _mix(place)) >= self.limit:
                     heapq.heappush(agenda, (int(self.rank_of[piece]), left, right, end[right]))
 
         for i in range(len(symbols)):
@@ -158,6 +172,8 @@ class MergeDropout:
             rank, left, right, stop = heapq.heappop(agenda)
             if gone[left] or gone[right] or end[left] != right or end[right] != stop:
                 continue
+            if made is not None:
+                made.append(([0], [left], [stop]))
             symbols[left], end[left], gone[right] = int(self.piece_at[rank]), stop, 1
             if stop < len(symbols):
                 before[stop] = left
@@ -167,8 +183,8 @@ class MergeDropout:
         left = np.flatnonzero(np.frombuffer(gone, np.uint8) == 0)
         return left, np.array(symbols)[left]
 
-    def _add(self, variant: int, words: list[str], starts: np.ndarray, symbols: np.ndarray) -> None:
-        """Remember the ids of ``words``; a symbol that is no piece becomes the bytes of its sign."""
+    def _ids(self, words: list[str], starts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids; a symbol that is no piece becomes the bytes of its sign."""
         joined, width = "".join(words), np.ones(len(symbols), np.int64)
         raw = {i: joined[starts[i]].encode("utf-8", "replace")
                for i in np.flatnonzero((symbols < 0) | (symbols >= self.pieces)).tolist()}
@@ -178,42 +194,59 @@ class MergeDropout:
         for i, data in raw.items():
             ids[place[i]:place[i + 1]] = self.byte_ids[np.frombuffer(data, np.uint8)]
         ends = place[np.searchsorted(starts, np.cumsum([len(w) for w in words]))]
-        counts = np.diff(ends, prepend=0)
-        self.known[variant].update(zip(words, range(len(self.counts), len(self.counts) + len(words)), strict=True))
-        self.starts = np.append(self.starts, len(self.pool) + ends - counts)
-        self.counts = np.append(self.counts, counts)
-        self.pool = np.append(self.pool, ids.astype(np.int32))
-
-    def _learn(self, variant: int, words: list[str]) -> None:
-        def key(word: str) -> int:
-            return xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"), seed=self.seed * 1_000 + variant)
+        return np.diff(ends, prepend=0), ids.astype(np.int32)
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids and merges of ``words`` without dropout."""
         short = [w for w in words if len(w) <= SHORT]
-        if short:
-            self._add(variant, short, *self.merge_short(short, list(map(key, short))))
-        for word in words:
-            if len(word) > SHORT:
-                self._add(variant, [word], *self.merge_long(word, key(word)))
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; null and empty texts have none."""
+        for group in [short] * bool(short) + [[w] for w in words if len(w) > SHORT]:
+            made: list[tuple] = [(np.empty(0, np.int64),) * 3]
+            merge = self.merge_short(group, None, made) if group is short else self.merge_long(group[0], None, made)
+            counts, ids = self._ids(group, *merge)
+            word, start, end = (np.concatenate(x).astype(np.int64) for x in zip(*made, strict=True))
+            places = mix((start.astype(np.uint64) << np.uint64(32)) + end.astype(np.uint64))
+            self.known.update(zip(group, range(len(self.counts), len(self.counts) + len(group)), strict=True))
+            self.counts, self.pool = np.append(self.counts, counts), np.append(self.pool, ids)
+            self.n_merges = np.append(self.n_merges, np.bincount(word, minlength=len(group)))
+            self.places = np.append(self.places, places[np.argsort(word, kind="stable")])
+
+    def keys_of(self, doc_ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A key for each word of documents with so many words, from the document's id and the word's place."""
+        docs = mix(doc_ids.astype(np.int64).view(np.uint64) + np.uint64(self.seed * int(WORD_FACTOR) & MASK))
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return mix(np.repeat(docs, sizes) + (place + 1).astype(np.uint64) * WORD_FACTOR)
+
+    def encode(self, texts: list[str | None], doc_ids: list[int] | None = None) -> list[np.ndarray]:
+        """Ids of each text; null and empty texts have none. Without ``doc_ids`` texts count from 0."""
         if len(self.counts) > self.REMEMBERED:
             self._forget()
         chunks = [CHUNK.findall(" " + t) if t else [] for t in texts]
-        for variant, known in enumerate(self.known):
-            new = set().union(*(c[variant::self.variants] for c in chunks)) - known.keys()
-            if new:
-                self._learn(variant, list(new))
-        found = []
-        for parts in chunks:
-            entry = np.empty(len(parts), np.int64)
-            for variant, known in enumerate(self.known):
-                own = parts[variant::self.variants]
-                entry[variant::self.variants] = np.fromiter(map(known.__getitem__, own), np.int64, len(own))
-            counts = self.counts[entry]
-            before = np.cumsum(counts) - counts
-            found.append(self.pool[np.repeat(self.starts[entry] - before, counts) + np.arange(counts.sum())])
-        return found
+        words, sizes = list(chain.from_iterable(chunks)), np.array([len(c) for c in chunks], np.int64)
+        new = set(words) - self.known.keys()
+        if new:
+            self._learn(list(new))
+        entry = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        counts, starts, pool = self.counts[entry], (np.cumsum(self.counts) - self.counts)[entry], self.pool
+        if self.limit:
+            keys = self.keys_of(np.arange(len(texts)) if doc_ids is None else np.array(doc_ids), sizes)
+            n, first = self.n_merges[entry], (np.cumsum(self.n_merges) - self.n_merges)[entry]
+            places = self.places[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            skipped = mix(np.repeat(keys, n) ^ places) < np.uint64(self.limit)
+            again = np.unique(np.repeat(np.arange(len(words)), n)[skipped])
+            short = np.array([len(words[i]) <= SHORT for i in again.tolist()], bool)
+            groups = [again[short]] * bool(short.any()) + [again[i:i + 1] for i in np.flatnonzero(~short)]
+            parts, end = [pool], len(pool)
+            for group in groups:
+                own = [words[i] for i in group.tolist()]
+                merge = self.merge_short(own, keys[group]) if len(own[0]) <= SHORT else self.merge_long(own[0], int(keys[group[0]]))
+                counts[group], ids = self._ids(own, *merge)
+                starts[group] = end + np.cumsum(counts[group]) - counts[group]
+                parts.append(ids)
+                end += len(ids)
+            pool = np.concatenate(parts)
+        ids = pool[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)]
+        return np.split(ids, ends[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that gave ``ids``, exactly."""
@@ -221,25 +254,26 @@ class MergeDropout:
 
 
 @cache
-def merge_dropout(path: str, dropout: float, seed: int, variants: int) -> MergeDropout:
+def merge_dropout(path: str, dropout: float, seed: int) -> MergeDropout:
     """One encoder for each setting and process, so that its remembered words serve later tasks."""
-    return MergeDropout(path, dropout, seed, variants)
+    return MergeDropout(path, dropout, seed)
 
 
-def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1, variants: int = 4,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, ids, n_tokens and lossless (whether decoding gives back the whole text).
 
     A null text has null ids and is lossless; an empty text has no ids. Another
-    ``seed`` cuts the same texts differently. Other columns of ``docs`` are
+    ``seed`` cuts the same texts differently, and so does another id; rows without
+    an id count as one document's. Other columns of ``docs`` are
     ignored.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = merge_dropout(model_path, dropout, seed, variants)
+        encoder = merge_dropout(model_path, dropout, seed)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                ids = encoder.encode(part["text"].tolist())
+                ids = encoder.encode(part["text"].tolist(), part["doc_id"].fillna(-1).tolist())
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].astype("Int64").array,
                     "ids": [None if t is None else x for t, x in zip(part["text"], ids, strict=True)],

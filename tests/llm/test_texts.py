@@ -87,16 +87,30 @@ def test_segmentation_is_lossless_varied_and_exact_without_dropout(spark, awkwar
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = ["  The quick brown\n\nfoxes  jumped, naïvely. ", "aaaaaaa", "x" * 200 + "international" * 9, "😀\t<s>"]
-    plain = MergeDropout(path, 0.0, 1, 2)
+    plain = MergeDropout(path, 0.0, 1)
     assert [x.tolist() for x in plain.encode(texts)] == library.encode(texts)
-    cut = {seed: [x.tolist() for x in MergeDropout(path, 0.3, seed, 2).encode(texts)] for seed in (1, 2)}
-    assert cut[1] != cut[2] and cut[1] == [x.tolist() for x in MergeDropout(path, 0.3, 1, 2).encode(texts)]
-    word, encoder = "misunderstandings", MergeDropout(path, 0.3, 1, 1)
+    cut = {seed: [x.tolist() for x in MergeDropout(path, 0.3, seed).encode(texts)] for seed in (1, 2)}
+    assert cut[1] != cut[2] and cut[1] == [x.tolist() for x in MergeDropout(path, 0.3, 1).encode(texts)]
+    word, encoder = "misunderstandings", MergeDropout(path, 0.3, 1)
     assert all((a == b).all() for a, b in zip(encoder.merge_short([word], [99]), encoder.merge_long(word, 99), strict=True))
     rows = encode_documents(awkward_docs, path).collect()
     assert len(rows) == awkward_docs.count() and all(r.lossless for r in rows)
 
 
+def test_every_occurrence_of_a_word_is_cut_anew(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = " ".join(["international"] * 2_000)
+    rows = encode_documents(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"), path).collect()
+    assert rows[0].ids != rows[1].ids and all(r.lossless for r in rows)
+    encoder = MergeDropout(path, 0.1, 1)
+    assert len({tuple(encoder.encode([" international"], [i])[0]) for i in range(500)}) > 10
+    # the shortcut for words that lose no merge gives what merging them with their keys does
+    words = [" international", " of", " misunderstandings", " " + "long" * 20] * 50
+    ids = encoder.encode(["".join(words)[1:]], [7])[0]
+    keys = encoder.keys_of(np.array([7]), np.array([len(words)]))
+    assert ids.tolist() == np.concatenate([encoder.merge_long(w, int(k))[1] for w, k in zip(words, keys, strict=True)]).tolist()
+
+
 def test_packing_round_trip(spark, awkward_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_documents(awkward_docs, path, capacity=50).collect()
