@@ -29,7 +29,7 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a source repeats on more than a tenth of its pages; every document stays."""
+    """Remove lines that a source repeats on more than a hundredth of its pages; every document stays."""
     cleaned = drop_site_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -28,7 +28,7 @@ def boilerplate_lines(docs: DataFrame, max_ratio: float, least_pages: int, site_
     return frequent.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_site_boilerplate(docs: DataFrame, max_ratio: float = 0.1, least_pages: int = 5, site_col: str = "source",
+def drop_site_boilerplate(docs: DataFrame, max_ratio: float = 0.01, least_pages: int = 5, site_col: str = "source",
                           text_col: str = "text", dropped_col: str | None = None) -> DataFrame:
     """``docs`` with every line removed that is on more than ``max_ratio`` of its site's pages.
 

@@ -58,6 +58,14 @@ def test_boilerplate_by_site(spark, awkward_docs):
     assert same.columns == awkward_docs.columns and same.count() == awkward_docs.count()
 
 
+def test_boilerplate_on_few_percent_of_a_large_site(spark):
+    rows = [(i, "\n".join([f"own {i}"] + ["Imprint"] * (i < 9) + ["Newsletter"] * (i % 33 == 1)), "a")
+            for i in range(100)]
+    rows += [(i + 100, t.replace("own", "other"), s) for i, t, s in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.text for r in drop_site_boilerplate(docs).collect()} == {f"{w} {i}" for w in ("own", "other") for i in range(100)}
+
+
 def test_likelihood_prefers_real_order(spark, awkward_docs):
     rng = np.random.default_rng(1)
     sentences = [" ".join(["the", "old", "cat", "sat", "on", "a", "red", "mat"] * 5) for _ in range(50)]
