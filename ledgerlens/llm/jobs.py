@@ -7,14 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_symbols import id_bytes
 from ledgerlens.llm.exact_search import exact_top_k
+from ledgerlens.llm.fill_in_middle import rearranged_digests
 from ledgerlens.llm.labelled import labelled_texts
 from ledgerlens.llm.merge_dropout import encode_documents
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.pseudo_likelihood import fit_window_model, score_documents
 from ledgerlens.llm.quality import QualityModel, fit_quality, quality_score
+from ledgerlens.llm.ranked_merges import decoded_text, encode_texts
 from ledgerlens.llm.site_lines import drop_site_boilerplate
+from ledgerlens.llm.token_alignment import align_tokens
 from ledgerlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from ledgerlens.llm.vector_duplicates import vector_duplicates
 
@@ -97,3 +101,21 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
     """Quality of every document."""
     return _scores(read(spark, path, "documents"), quality_score(quality_model(spark, path), F.col("text")), GOOD_FROM)
+
+
+def encoded_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    return encode_texts(read(spark, path, "documents"), vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(decoded_text(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_vocabularies(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokens(read(spark, path, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def gap_filling_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Every document rearranged for gap filling, by checksums of the result and of the text restored from it."""
+    return rearranged_digests(read(spark, path, "documents"))
