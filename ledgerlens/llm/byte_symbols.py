@@ -1,12 +1,7 @@
-"""Byte-level vocabularies write each byte as a printable sign, and lists of ids have a byte form."""
+"""The printable sign that byte-level vocabularies write for each byte."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
-
 
 def _signs() -> list[str]:
     """Printable Latin-1 signs stand for themselves; the other bytes take the signs from U+0100 on, in order."""
@@ -18,8 +13,3 @@ def _signs() -> list[str]:
 #: The sign of each byte.
 BYTE_SYMBOLS = _signs()
 
-
-@F.pandas_udf(BinaryType())
-def id_bytes(ids: pd.Series) -> pd.Series:
-    """Ids as little-endian unsigned 32-bit numbers in a row."""
-    return pd.Series([None if x is None else np.asarray(x).astype("<u4").tobytes() for x in ids], dtype=object)

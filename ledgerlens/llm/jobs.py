@@ -7,7 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_symbols import id_bytes
 from ledgerlens.llm.exact_search import exact_top_k
 from ledgerlens.llm.fill_in_middle import rearranged_digests
 from ledgerlens.llm.labelled import labelled_texts
@@ -16,7 +15,7 @@ from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.pseudo_likelihood import fit_window_model, score_documents
 from ledgerlens.llm.quality import QualityModel, fit_quality, quality_score
-from ledgerlens.llm.ranked_merges import decoded_text, encode_texts
+from ledgerlens.llm.ranked_merges import encode_texts
 from ledgerlens.llm.site_lines import drop_site_boilerplate
 from ledgerlens.llm.token_alignment import align_tokens
 from ledgerlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
@@ -105,10 +104,9 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, path: str) -> DataFrame:
     """Checksums of every document's token ids and of the text decoded from them."""
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    return encode_texts(read(spark, path, "documents"), vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+    return encode_texts(read(spark, path, "documents"), tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def aligned_vocabularies(spark: SparkSession, path: str) -> DataFrame:

@@ -19,29 +19,22 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.word_numbers import WordNumbers
+
 WORD_END = "</w>"
 #: Python takes these signs for white space, the vocabulary's own patterns do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
-#: Words remembered at most; beyond them a process starts anew.
-REMEMBERED = 1_500_000
-
-
-class WordNumbers(dict):
-    """Numbers words from 0 in the order in which they are first looked up."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
+WORD = re.compile("(?:\\S|[\x1c-\x1f])+")
+#: Words and parts of words remembered at most.
+WORDS, PARTS = 600_000, 200_000
 
 
 class RankedMerges:
-    """Encoder and decoder for a BPE vocabulary file whose words end in ``</w>``."""
+    """Encoder and decoder for a lower-casing BPE vocabulary file whose words end in ``</w>``."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -52,64 +45,80 @@ class RankedMerges:
         # the file's own rules for spelling and splitting words; its merges are done here
         rules = Tokenizer.from_file(path)
         self.normalize, self.split_word = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        pattern = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split_ascii = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
         self.symbols = {s: i for s, i in vocabulary.items() if len(s.removesuffix(WORD_END)) == 1}
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
-        self.strings = {i: s for s, i in chain(vocabulary.items(), self.special.items())}
+        self.strings = [""] * (1 + max(chain(vocabulary.values(), self.special.values())))
+        for text, i in chain(vocabulary.items(), self.special.items()):
+            self.strings[i] = text
+        self.rank_of = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [vocabulary[a + b] for a, b in merges]
+        self.part_ids = lru_cache(PARTS)(self._part_ids)
         self._forget()
 
     def _forget(self) -> None:
-        self.remembered_part = lru_cache(REMEMBERED)(self.part_ids)
-        self.known = WordNumbers()
-        self.known.new = []
+        self.known = WordNumbers(WORDS)
         self.ends, self.pool = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """What is left of one word's symbols after all merges."""
-        size, merges = len(symbols), self.merges
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        queue = [(*found, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := merges.get(pair))]
+        rank_of, size = self.rank_of.get, len(symbols)
+        ranks = [*map(rank_of, zip(symbols, symbols[1:])), None]  # of the pair that begins at each symbol
+        # the best rank comes first, and the leftmost among equals
+        queue = [(rank << 32) + i for i, rank in enumerate(ranks) if rank is not None]
+        if not queue:
+            return symbols
         heapq.heapify(queue)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         while queue:
-            rank, merged, left = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            left, rank = entry & 0xFFFFFFFF, entry >> 32
+            if ranks[left] != rank:
+                continue  # stale: the pair has changed since
+            symbols[left] = merged = self.merged[rank]
             right = after[left]
-            # a symbol that was merged away is -1, which no pair holds
-            if right == size or merges.get((symbols[left], symbols[right])) != (rank, merged):
-                continue
-            symbols[left], symbols[right] = merged, -1
+            ranks[right] = ranks[left] = None
             after[left] = right = after[right]
             if right < size:
                 before[right] = left
-                if found := merges.get((merged, symbols[right])):
-                    heapq.heappush(queue, (*found, left))
-            if (previous := before[left]) >= 0 and (found := merges.get((symbols[previous], merged))):
-                heapq.heappush(queue, (*found, previous))
-        return [s for s in symbols if s >= 0]
-
-    def part_ids(self, part: str) -> list[int]:
+                if (rank := rank_of((merged, symbols[right]))) is not None:
+                    ranks[left] = rank
+                    heapq.heappush(queue, (rank << 32) + left)
+            if (previous := before[left]) >= 0:
+                ranks[previous] = rank = rank_of((symbols[previous], merged))
+                if rank is not None:
+                    heapq.heappush(queue, (rank << 32) + previous)
+        left, found = 0, []
+        while left < size:
+            found.append(symbols[left])
+            left = after[left]
+        return found
+
+    def _part_ids(self, part: str) -> list[int]:
         """Ids of a part that no merge leaves, its bytes written as the vocabulary's signs."""
         return self.merge([*map(self.symbols.__getitem__, part[:-1]), self.symbols[part[-1] + WORD_END]])
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of a run of signs without white space."""
-        if word.isascii() and word.isalpha():
-            return self.remembered_part(word.lower())
-        return [i for part, _ in self.split_word(self.normalize(word)) for i in self.remembered_part(part)]
-
-    def _learn(self) -> None:
-        """Add the ids of words looked up for the first time."""
-        ids = [self.word_ids(w) for w in self.known.new]
-        self.known.new = []
-        self.ends = np.append(self.ends, len(self.pool) + np.cumsum([len(x) for x in ids]))
+        if word.isascii() and word.isprintable():
+            parts = self.split_ascii(word.lower())
+        else:
+            parts = [part for part, _ in self.split_word(self.normalize(word))]
+        return self.part_ids(parts[0]) if len(parts) == 1 else list(chain.from_iterable(map(self.part_ids, parts)))
+
+    def _learn(self, words: list[str]) -> None:
+        ids = list(map(self.word_ids, words))
+        self.ends = np.append(self.ends, len(self.pool) + np.cumsum(list(map(len, ids))))
         self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(ids), np.uint32))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of texts without special tokens."""
-        if len(self.known) > REMEMBERED:
+        if self.known.full():
+            frequent = self.known.frequent()
             self._forget()
+            self.known.numbers(frequent, self._learn)
         found = [WORD.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
-        number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(found)), np.int64)
-        if self.known.new:
-            self._learn()
+        number = self.known.numbers(chain.from_iterable(found), self._learn)
         first = self.ends[number]
         counts = self.ends[number + 1] - first
         ends = np.cumsum(counts)
@@ -136,28 +145,20 @@ def ranked_merges(path: str) -> RankedMerges:
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id and ``ids``, the token ids of the whole text in order.
+    """One row per row of ``docs``: doc_id, ``ids`` and ``decoded``.
 
-    Null and empty texts have no ids. Rows without an id, repeated rows and repeated ids each keep their own row.
-    Other columns of ``docs`` are ignored.
+    ``ids`` holds the token ids of the whole text as little-endian unsigned 32-bit numbers, as files for training do;
+    ``decoded`` is the text that the vocabulary gives for them. Null and empty texts have no ids. Rows without an id,
+    repeated rows and repeated ids each keep their own row. Other columns of ``docs`` are ignored.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = ranked_merges(vocabulary)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array,
-                                    "ids": [x.astype(np.int32) for x in encoder.encode(part["text"].tolist())]})
+                ids = encoder.encode(part["text"].tolist())
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array, "ids": [x.astype("<u4").tobytes() for x in ids],
+                                    "decoded": list(map(encoder.decode, ids))})
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, ids array<int>")
-
-
-def decoded_text(ids: Column, vocabulary: str) -> Column:
-    """The text that a vocabulary gives for ``ids``; empty without ids, null for a null list."""
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        decoder = ranked_merges(vocabulary)
-        return pd.Series([None if x is None else decoder.decode(x) for x in lists], dtype=object)
-
-    return decode(ids)
+    return texts.mapInPandas(encode, "doc_id long, ids binary, decoded string")
