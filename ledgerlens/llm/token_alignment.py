@@ -19,6 +19,7 @@ fragments are joined in a tree, and only their open ends travel.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache, reduce
@@ -29,24 +30,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerlens.llm.byte_symbols import BYTE_SYMBOLS
-from ledgerlens.llm.ranked_merges import WordNumbers
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.streams import batches_of, rows_of, spark_schema
+from ledgerlens.llm.word_numbers import WordNumbers
 
 #: Signs in a range of a very long text, and in the texts of a block.
-RANGE_SIGNS, BLOCK_SIGNS = 50_000, 16_000_000
-#: Fragments that one task joins, words encoded in one call, and words remembered at most.
-FAN_IN, TOGETHER, REMEMBERED = 32, 1_000, 1_000_000
+RANGE_SIGNS, BLOCK_SIGNS = 50_000, 6_000_000
+#: Fragments that one task joins, words encoded in one call, and words remembered before the rare ones are forgotten.
+FAN_IN, TOGETHER, WORDS = 32, 2_000, 200_000
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the white space before it. A carriage return may belong to the word before it.
 WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+(?:\r[{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+#: The pattern by which byte-level vocabularies split a text before they merge.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Both vocabularies encode this start by itself, whatever word comes next.
 START = " x"
 
@@ -71,41 +74,43 @@ class Fragment(NamedTuple):
     def join(self, right: Fragment) -> Fragment:
         """This range and the one after it."""
         a, b = (self.last_a, self.last_b) if self.bounded else (self.first_a, self.first_b)
-        a, b, closed = a + right.first_a, b + right.first_b, self.closed + right.closed
+        a, b = a + right.first_a, b + right.first_b
+        seam = [{"after": self.place, "a": a, "b": b}] if self.bounded and right.bounded else []
+        closed = self.closed + seam + right.closed
         if not right.bounded:
             return self._replace(closed=closed, **({"last_a": a, "last_b": b} if self.bounded else {"first_a": a, "first_b": b}))
         if not self.bounded:
             return right._replace(first_a=a, first_b=b, closed=closed)
-        return right._replace(first_a=self.first_a, first_b=self.first_b,
-                              closed=closed + [{"after": self.place, "a": a, "b": b}])
+        return right._replace(first_a=self.first_a, first_b=self.first_b, closed=closed)
 
 
 class Aligner:
     """A byte-level vocabulary file (a) and a SentencePiece model file (b) over the same texts."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        with open(byte_level, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         byte_of = {sign: bytes([b]) for b, sign in enumerate(BYTE_SYMBOLS)}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab(with_added_tokens=False).items():
-            self.a_bytes[i] = b"".join(map(byte_of.__getitem__, token))
+        ids = {b"".join(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+        self.a = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL, mergeable_ranks=ids, special_tokens={})
+        self.a_bytes = sorted(ids, key=ids.__getitem__)
+        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.a_size, self.b_size = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        self.a_size, self.b_size = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        self.written = [f"{i}{sign}" for i in range(len(self.a_size)) for sign in ",|"]
+        self.written += [f"{i}{sign}" for i in range(len(self.b_size)) for sign in ",;\n"]
         self._forget()
 
     def _forget(self) -> None:
-        self.known = WordNumbers()
-        self.known.new = []
+        self.known = WordNumbers(WORDS)
         self.texts: list[bytes | None] = []
-        self.sizes, self.ends, self.links = np.empty((0, 3), np.int64), np.zeros(1, np.int64), np.empty(0, np.int32)
+        self.sizes, self.ends, self.links = np.empty((0, 3), np.int32), np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def encode(self, text: str) -> Tokens | None:
         """Tokens of a text that begins a word; None if either vocabulary does not give back its bytes."""
         data = (START + text).encode()
-        a = self.a.encode(START + text, add_special_tokens=False).ids
+        a = self.a.encode_ordinary(START + text)
         b = self.b.encode(START[1:] + text)
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None
@@ -134,51 +139,63 @@ class Aligner:
             i, j = i + 1, j + 1
             yield a[first_a:i], b[first_b:j], links
 
-    def _learn(self) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Add words looked up for the first time: their groups as text, sizes and links."""
-        sizes, links = [], []
-        # white space at the end of a text would join that of a word after it
-        ending = [w[-1].isspace() for w in self.known.new]
-        several = self._word_groups([w for w, alone in zip(self.known.new, ending, strict=True) if not alone])
-        for word, alone in zip(self.known.new, ending, strict=True):
-            found = next(self._word_groups([word])) if alone else next(several)
-            self.texts.append(None if found is None else group_text(found))
-            own = [link for group in found or () for link in group[2]]
-            sizes.append((sum(len(g[0]) for g in found or ()), sum(len(g[1]) for g in found or ()), len(found or ())))
-            links.append(own)
-        self.known.new = []
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        self.ends = np.append(self.ends, len(self.links) + np.cumsum([len(x) for x in links]))
-        self.links = np.append(self.links, np.fromiter(chain.from_iterable(links), np.int32))
-
-    def _word_groups(self, words: list[str]) -> Iterator[list | None]:
-        """Groups of each word, None if it does not come back from its tokens. Many words are encoded as one text."""
-        for start in range(0, len(words), TOGETHER):
-            some = words[start:start + TOGETHER]
-            tokens = self.encode("".join(some))
-            if tokens is None:
-                if len(some) == 1:
-                    yield None
-                else:
-                    for half in (some[:len(some) // 2], some[len(some) // 2:]):
-                        yield from self._word_groups(half)
-                continue
-            groups = self.groups(*tokens)
-            for word in some:
-                own, left = [], len(word.encode())
-                while left:
-                    own.append(next(groups))
-                    left -= sum(map(self.a_size.__getitem__, own[-1][0]))
-                yield own
+        parts = []
+        start = 0
+        for stop in range(1, len(words) + 1):
+            # white space at the end of a text would join that of a word after it
+            if stop == len(words) or stop - start == TOGETHER or words[stop - 1][-1].isspace():
+                parts += self._aligned(words[start:stop])
+                start = stop
+        self.texts += chain.from_iterable(p[0] for p in parts)
+        self.sizes = np.concatenate([self.sizes, *(p[1] for p in parts)])
+        self.ends = np.append(self.ends, len(self.links) + np.cumsum(np.concatenate([p[2] for p in parts])))
+        self.links = np.concatenate([self.links, *(p[3] for p in parts)])
+
+    def _aligned(self, words: list[str]) -> list[tuple]:
+        """Words encoded as one text: their groups as text, n_a, n_b and n_groups, number of links, and links.
+
+        A word that does not come back from its tokens has the text None and no tokens.
+        """
+        tokens = self.encode("".join(words))
+        if tokens is None:
+            if len(words) == 1:
+                return [([None], np.zeros((1, 3), np.int32), np.zeros(1, np.int64), np.empty(0, np.int32))]
+            half = len(words) // 2
+            return self._aligned(words[:half]) + self._aligned(words[half:])
+        a, b = (np.array(ids, np.int64) for ids in tokens)
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_closes, b_closes = (np.isin(*ends, assume_unique=True) for ends in ((a_end, b_end), (b_end, a_end)))
+        word_end = np.cumsum([len(w.encode()) for w in words])
+        a_word, b_word = np.searchsorted(word_end, a_end), np.searchsorted(word_end, b_end)
+        # each token of a overlaps those of b from the first that ends after its start to the first that ends no earlier
+        last = np.searchsorted(b_end, a_end)
+        first = np.append(0, (last + a_closes)[:-1])
+        n = last - first + 1
+        links = np.repeat(a, n) * len(self.b_size) + b[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        sizes = [np.bincount(x, minlength=len(words)) for x in (a_word, b_word, a_word[a_closes])]
+        # tokens in order of group and side, each followed by the sign that its place asks for
+        group = np.concatenate([2 * (np.cumsum(a_closes) - a_closes), 2 * (np.cumsum(b_closes) - b_closes) + 1])
+        ends_word = np.isin(b_end, word_end, assume_unique=True)
+        written = np.concatenate([2 * a + a_closes, 2 * len(self.a_size) + 3 * b + b_closes + ends_word])
+        text = "".join(map(self.written.__getitem__, written[np.argsort(group, kind="stable")].tolist()))
+        return [(text.encode().split(b"\n")[:-1], np.column_stack(sizes).astype(np.int32),
+                 np.bincount(a_word, weights=n, minlength=len(words)).astype(np.int64), links.astype(np.int32))]
 
     def numbers(self, texts: list[str]) -> list[np.ndarray]:
         """The words of each text as numbers into what is remembered."""
         found = [WORD.findall(t) for t in texts]
-        number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(found)), np.int64)
-        if self.known.new:
-            self._learn()
+        number = self.known.numbers(chain.from_iterable(found), self._learn).astype(np.int32)
         return np.split(number, np.cumsum([len(f) for f in found])[:-1])
 
+    def make_room(self) -> None:
+        """Forget rare words when there are too many. Numbers given before are void."""
+        if self.known.full():
+            frequent = self.known.frequent()
+            self._forget()
+            self.known.numbers(frequent, self._learn)
+
     def fragment(self, tokens: Tokens, low: int, high: int, place: int) -> tuple[Fragment, list]:
         """The tokens that end after byte ``low`` and not after ``high``: their fragment, and the groups closed in it."""
         ends = [np.cumsum([size[i] for i in ids]) for ids, size in zip(tokens, (self.a_size, self.b_size), strict=True)]
@@ -286,11 +303,8 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def _block(found: Aligner, block: int, rows: list[int], texts: list[str]) -> pa.RecordBatch:
-    """Texts with the words, links and pairs of ids that they hold, each numbered within the block."""
-    if len(found.known) > REMEMBERED:
-        found._forget()
-    numbers = found.numbers(texts)
+def _block(found: Aligner, block: int, rows: list[int], numbers: list[np.ndarray]) -> pa.RecordBatch:
+    """Texts, given by the numbers of their words, with the words, links and pairs of ids that they hold, each numbered within the block."""
     digests = []
     for i, words in enumerate(numbers):
         parts = list(map(found.texts.__getitem__, words.tolist()))
@@ -355,16 +369,21 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
 
     def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = aligner(byte_level, pieces)
-        block, rows, texts, signs = TaskContext.get().partitionId() << 32, [], [], 0
-        for row, text in rows_of(batches):
-            rows.append(row)
-            texts.append(text)
-            signs += len(text)
-            if signs >= BLOCK_SIGNS:
-                yield _block(found, block, rows, texts)
-                block, rows, texts, signs = block + 1, [], [], 0
+        block, rows, numbers, signs = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                some = batch.slice(start, 500)
+                texts = some.column("text").to_pylist()
+                rows += some.column("row").to_pylist()
+                numbers += found.numbers(texts)
+                signs += sum(map(len, texts))
+                if signs >= BLOCK_SIGNS:
+                    yield _block(found, block, rows, numbers)
+                    block, rows, numbers, signs = block + 1, [], [], 0
+                    found.make_room()
         if rows:
-            yield _block(found, block, rows, texts)
+            yield _block(found, block, rows, numbers)
+            found.make_room()
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("string").alias("text"))
