@@ -29,8 +29,9 @@ def col(c) -> Column:
 
 
 def cents(c) -> Column:
-    """A stored double as exact money, rounded half-up to cents."""
-    return col(c).cast(MONEY)
+    """A stored double as exact money, rounded half-up to cents; NULL beyond thirteen digits, so that one absurd
+    amount counts nowhere instead of stopping a job."""
+    return col(c).try_cast(MONEY)
 
 
 def idiv(a, b) -> Column:

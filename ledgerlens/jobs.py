@@ -12,8 +12,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, credit, fraud, market, model, quality, reports, views
-from ledgerlens.plans import dashboard, flags, ingest, market_run, migrate, risk
+from ledgerlens.operators import (analytics, credit, fraud, holdings, market, merchants, model, quality, reports,
+                                  statements, views)
+from ledgerlens.plans import dashboard, flags, ingest, market_run, merge, migrate, risk
 from ledgerlens.session import new_run_dir, prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
@@ -255,7 +256,24 @@ def recent_runs(spark: SparkSession, path: str) -> DataFrame:
     return market.recent_runs(_ledger(spark, path))
 
 
+def investment_positions(spark: SparkSession, path: str) -> DataFrame:
+    return holdings.investment_positions(_ledger(spark, path))
+
+
+# statements, and records of one person
+def account_statements(spark: SparkSession, path: str) -> DataFrame:
+    return statements.account_statements(_ledger(spark, path))
+
+
+def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    return merge.merge_duplicate_customers(_ledger(spark, path), new_run_dir(spark, "merge_duplicate_customers"))
+
+
 # reviews and the fraud model
+def compromised_merchants(spark: SparkSession, path: str) -> DataFrame:
+    return merchants.compromised_merchants(_ledger(spark, path))
+
+
 def replace_flags(spark: SparkSession, path: str) -> DataFrame:
     return flags.replace_flags(_ledger(spark, path), new_run_dir(spark, "replace_flags"))
 

@@ -60,7 +60,7 @@ def _large(ledger: Ledger, multiple, baseline, owners: bool = True) -> DataFrame
     p = ledger.postings_of("account_id", "status", "txn_type", "amount").where(completed_rows()).select(
         "transaction_id", "account_id", "txn_type", cents("amount").alias("amount"))
     stats = p.where(baseline).groupBy("account_id").agg(
-        F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        F.sum("amount").alias("_sum"), F.count("amount").alias("_n"))
     debits = p.where(F.col("txn_type") == "DEBIT")
     # Keyed by text, the statistics get a shuffle of their own; only then can adaptive execution
     # split the postings of a busy account over several tasks.

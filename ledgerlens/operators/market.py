@@ -278,9 +278,9 @@ def _post(ledger: Ledger, asset_class: str, buy_category: str, sell_category: st
                                    & F.col("quantity").isNotNull() & (F.col("quantity") > 0))
     posted = wanted.join(eligible_accounts(ledger).select("account_id"), "account_id", "left_semi")
     # twelve decimals times the price's six are exact; quantities too large for them keep six
-    fine, coarse = F.col("quantity").try_cast(DecimalType(20, 12)), F.col("quantity").cast(PRICE6)
-    value = F.coalesce(F.round(fine * F.col("price").try_cast(DecimalType(16, 6)), 2).cast(MONEY),
-                       F.round(coarse * F.col("price"), 2).cast(MONEY))
+    fine, coarse = F.col("quantity").try_cast(DecimalType(20, 12)), F.col("quantity").try_cast(PRICE6)
+    value = F.coalesce(F.round(fine * F.col("price").try_cast(DecimalType(16, 6)), 2).try_cast(MONEY),
+                       F.round(coarse * F.col("price"), 2).try_cast(MONEY))
     buy = F.col("side") == "BUY"
     return posted.select(
         "trade_id", "account_id",
@@ -292,13 +292,14 @@ def _post(ledger: Ledger, asset_class: str, buy_category: str, sell_category: st
                  F.lit(" shares of " if asset_class == "STOCK" else " "), F.col("symbol"),
                  F.lit(" @ $"), price_text(F.col("price"))).alias("description"),
         "merchant_name", F.lit(city).alias("merchant_city"), F.lit("US").alias("merchant_country"),
-        F.lit("ONLINE").alias("channel"), F.lit("COMPLETED").alias("status"))
+        F.lit("ONLINE").alias("channel"), F.lit("COMPLETED").alias("status")).where("amount IS NOT NULL")
 
 
 def post_stock_trades(ledger: Ledger, trades: DataFrame | None = None) -> DataFrame:
     """Priced stock orders as ledger postings: buys debit Investments, sells credit Dividends.
 
-    ``trades`` may hold the rows of ``priced`` from an earlier pass.
+    ``trades`` may hold the rows of ``priced`` from an earlier pass. An order worth more than the ledger's money type
+    holds is not posted.
     """
     return _post(ledger, "STOCK", "Investments", "Dividends", "New York", lambda p: fixed(p, 2), trades)
 

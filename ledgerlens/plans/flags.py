@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,19 @@ def _latest_runs(spark: SparkSession, table_dir: str) -> list:
         .select("flag_type", "latest.number", "latest.run").collect()
 
 
-def store_flags(flags: DataFrame, table_dir: str, rules: list[str], number: int = 0) -> None:
-    """Replace the stored rows of ``rules`` by those in ``flags``; ``number`` orders the runs."""
-    run = uuid.uuid4().hex
+def _next_number(spark: SparkSession, table_dir: str) -> int:
+    """A number above those of all runs so far."""
+    try:
+        return 1 + max(row.number for row in _latest_runs(spark, table_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
+def store_flags(flags: DataFrame, table_dir: str, rules: list[str]) -> None:
+    """Replace the stored rows of ``rules`` by those in ``flags``, whatever run stored them before."""
+    run, number = uuid.uuid4().hex, _next_number(flags.sparkSession, table_dir)
     write_table(flags.where(F.col("flag_type").isin(rules)), f"{table_dir}/runs/{run}")
     replaced = flags.sparkSession.range(1).select(
         F.explode(F.array(*map(F.lit, rules))).alias("flag_type"), F.lit(number).alias("number"), F.lit(run).alias("run"))
@@ -54,7 +65,6 @@ def replace_flags(ledger: Ledger, table_dir: str, as_of=None) -> DataFrame:
 
 def rerun_large_transactions(ledger: Ledger, table_dir: str, multiple: int, as_of=None) -> DataFrame:
     """Run the large-debit rule again with another threshold and replace only its stored rows."""
-    number = 1 + max(row.number for row in _latest_runs(ledger.spark, table_dir))
     flags = fraud.large_transaction_flags(ledger, multiple, as_of)
-    store_flags(fraud.replace_flags(ledger, as_of, flags), table_dir, [fraud.LARGE_TRANSACTION], number)
+    store_flags(fraud.replace_flags(ledger, as_of, flags), table_dir, [fraud.LARGE_TRANSACTION])
     return stored_flags(ledger.spark, table_dir)

@@ -26,6 +26,21 @@ def test_rerun_replaces_one_rule_only(spark):
     assert rows(rerun_large_transactions(bank, table, multiple=50)) == second == rows(stored_flags(spark, table))
 
 
+def test_the_latest_run_always_counts(spark):
+    quiet = [txn(i, 1, f"2024-01-{i:02d}", 10.0) for i in range(1, 10)]
+    owners = {"customers": [customer(1)], "accounts": [account(1, 1)]}
+    table = new_run_dir(spark, "flags")
+
+    def large(flags):
+        return sorted(r.transaction_id for r in flags.where(f"flag_type = '{LARGE_TRANSACTION}'").collect())
+
+    for day in range(10, 14):
+        bank = ledger(spark, txns=[*quiet, txn(day, 1, f"2024-01-{day}", 500.0)], **owners)
+        assert large(replace_flags(bank, table)) == [day]
+        assert large(rerun_large_transactions(bank, table, multiple=5)) == [day]
+        assert large(rerun_large_transactions(bank, table, multiple=500)) == []
+
+
 def test_every_loan_decision(spark):
     cases = [(1, "CRITICAL RISK", 800, "DECLINE — FREEZE ACCOUNT"), (2, "HIGH RISK", 579, "DECLINE — HIGH RISK"),
              (3, "HIGH RISK", 580, "MANUAL REVIEW REQUIRED"), (4, "CLEAN", 579, "DECLINE — POOR CREDIT"),
