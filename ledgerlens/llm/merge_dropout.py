@@ -145,9 +145,11 @@ class MergeDropout:
             moved = (np.cumsum(keep) - 1)[at]
             symbols, word, start, end, last, rank, position = (
                 x[keep] for x in (symbols, word, start, end, last, rank, position))
-            changed = np.unique(np.concatenate([moved, moved[moved > 0] - 1]))
-            rank[changed] = NONE
-            changed = changed[~last[changed]]
+            touched = np.zeros(len(rank), bool)
+            touched[moved] = True
+            touched[moved[moved > 0] - 1] = True
+            rank[touched] = NONE
+            changed = np.flatnonzero(touched & ~last)
             rank[changed] = self._ranks(symbols[changed], symbols[changed + 1], key_of(changed), start[changed],
                                         end[changed + 1])
         return np.flatnonzero(alive), merged[alive]
