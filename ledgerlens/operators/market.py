@@ -391,6 +391,14 @@ def with_market_notes(ledger: Ledger, as_of=None, min_amount=500, txns: DataFram
     return t.withColumn("market_notes", note).drop("_stock_note", "_coin_note")
 
 
+def note_board(ledger: Ledger) -> DataFrame:
+    """What notes currently say: one row per watched merchant with a price, and the volatility tag under a NULL merchant."""
+    notes = _stock_notes(ledger).join(_coin_notes(ledger), "merchant_name", "full").select(
+        "merchant_name", F.coalesce("_stock_note", "_coin_note").alias("note"))
+    tag = ledger.spark.range(1).select(F.lit(None).cast("string").alias("merchant_name"), _volatility_note(ledger).alias("note"))
+    return notes.unionByName(tag)
+
+
 def enrich_market_notes(ledger: Ledger, as_of=None, min_amount=500) -> DataFrame:
     """Every posting's final market note after stock, coin and volatility notes."""
     return with_market_notes(ledger, as_of, min_amount).select("transaction_id", "market_notes")
