@@ -20,7 +20,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shingles import WORD_FACTOR, mix
+from ledgerlens.llm.word_numbers import WordNumbers
 
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
 NONE = np.iinfo(np.int32).max
@@ -86,9 +87,10 @@ class MergeDropout:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.counts, self.pool = np.empty(0, np.int64), np.empty(0, np.int32)
-        self.n_merges, self.places = np.empty(0, np.int64), np.empty(0, np.uint64)
+        self.known = WordNumbers(self.REMEMBERED)
+        # where the ids and the merges of each word end, and of the one before the first
+        self.id_ends, self.pool = np.zeros(1, np.int64), np.empty(0, np.int32)
+        self.merge_ends, self.places = np.zeros(1, np.int64), np.empty(0, np.uint64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray, key: np.ndarray | None, start: np.ndarray,
                end: np.ndarray) -> np.ndarray:
@@ -200,17 +202,17 @@ class MergeDropout:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids and merges of ``words`` without dropout."""
-        short = [w for w in words if len(w) <= SHORT]
-        for group in [short] * bool(short) + [[w] for w in words if len(w) > SHORT]:
-            made: list[tuple] = [(np.empty(0, np.int64),) * 3]
-            merge = self.merge_short(group, None, made) if group is short else self.merge_long(group[0], None, made)
-            counts, ids = self._ids(group, *merge)
-            word, start, end = (np.concatenate(x).astype(np.int64) for x in zip(*made, strict=True))
-            places = mix((start.astype(np.uint64) << np.uint64(32)) + end.astype(np.uint64))
-            self.known.update(zip(group, range(len(self.counts), len(self.counts) + len(group)), strict=True))
-            self.counts, self.pool = np.append(self.counts, counts), np.append(self.pool, ids)
-            self.n_merges = np.append(self.n_merges, np.bincount(word, minlength=len(group)))
-            self.places = np.append(self.places, places[np.argsort(word, kind="stable")])
+        for short, group in groupby(words, lambda w: len(w) <= SHORT):
+            for some in [list(group)] if short else ([w] for w in group):
+                made: list[tuple] = [(np.empty(0, np.int64),) * 3]
+                merge = self.merge_short(some, None, made) if short else self.merge_long(some[0], None, made)
+                counts, ids = self._ids(some, *merge)
+                word, start, end = (np.concatenate(x).astype(np.int64) for x in zip(*made, strict=True))
+                places = mix((start.astype(np.uint64) << np.uint64(32)) + end.astype(np.uint64))
+                self.id_ends = np.append(self.id_ends, len(self.pool) + np.cumsum(counts))
+                self.pool = np.append(self.pool, ids)
+                self.merge_ends = np.append(self.merge_ends, len(self.places) + np.cumsum(np.bincount(word, minlength=len(some))))
+                self.places = np.append(self.places, places[np.argsort(word, kind="stable")])
 
     def keys_of(self, doc_ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A key for each word of documents with so many words, from the document's id and the word's place."""
@@ -220,18 +222,17 @@ class MergeDropout:
 
     def encode(self, texts: list[str | None], doc_ids: list[int] | None = None) -> list[np.ndarray]:
         """Ids of each text; null and empty texts have none. Without ``doc_ids`` texts count from 0."""
-        if len(self.counts) > self.REMEMBERED:
+        if self.known.full():
             self._forget()
         chunks = [CHUNK.findall(" " + t) if t else [] for t in texts]
         words, sizes = list(chain.from_iterable(chunks)), np.array([len(c) for c in chunks], np.int64)
-        new = set(words) - self.known.keys()
-        if new:
-            self._learn(list(new))
-        entry = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        counts, starts, pool = self.counts[entry], (np.cumsum(self.counts) - self.counts)[entry], self.pool
+        entry = self.known.numbers(words, self._learn)
+        starts, pool = self.id_ends[entry], self.pool
+        counts = self.id_ends[entry + 1] - starts
         if self.limit:
             keys = self.keys_of(np.arange(len(texts)) if doc_ids is None else np.array(doc_ids), sizes)
-            n, first = self.n_merges[entry], (np.cumsum(self.n_merges) - self.n_merges)[entry]
+            first = self.merge_ends[entry]
+            n = self.merge_ends[entry + 1] - first
             places = self.places[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
             skipped = mix(np.repeat(keys, n) ^ places) < np.uint64(self.limit)
             again = np.unique(np.repeat(np.arange(len(words)), n)[skipped])
