@@ -12,9 +12,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (analytics, credit, fraud, holdings, market, merchants, model, quality, reports,
+from ledgerlens.operators import (analytics, cases, credit, fraud, holdings, market, merchants, model, quality, reports,
                                   statements, views)
-from ledgerlens.plans import dashboard, flags, ingest, market_run, merge, migrate, risk
+from ledgerlens.plans import books, dashboard, flags, ingest, market_run, merge, migrate, risk
 from ledgerlens.session import new_run_dir, prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
@@ -265,11 +265,19 @@ def account_statements(spark: SparkSession, path: str) -> DataFrame:
     return statements.account_statements(_ledger(spark, path))
 
 
+def double_entry_books(spark: SparkSession, path: str) -> DataFrame:
+    return books.double_entry_books(_ledger(spark, path), new_run_dir(spark, "double_entry_books"))
+
+
 def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
     return merge.merge_duplicate_customers(_ledger(spark, path), new_run_dir(spark, "merge_duplicate_customers"))
 
 
 # reviews and the fraud model
+def fraud_cases(spark: SparkSession, path: str) -> DataFrame:
+    return cases.fraud_cases(_ledger(spark, path))
+
+
 def compromised_merchants(spark: SparkSession, path: str) -> DataFrame:
     return merchants.compromised_merchants(_ledger(spark, path))
 

@@ -9,6 +9,7 @@ from ledgerlens.operators import fraud, holdings, market
 from ledgerlens.operators.analytics import monthly_trends
 from ledgerlens.operators.merchants import compromised_merchants
 from ledgerlens.operators.statements import account_statements
+from ledgerlens.plans.books import double_entry_books, journal
 from ledgerlens.plans.merge import merge_duplicate_customers
 from ledgerlens.session import new_run_dir
 from tests.ledgers import account, customer, ledger, ts, txn
@@ -88,3 +89,21 @@ def test_one_absurd_number_leaves_all_else_unchanged(spark):
     assert fraud.fraud_flags(absurd).count() and monthly_trends(absurd).count() == 1
     position = holdings.investment_positions(usual).first()
     assert (float(position.quantity), float(position.market_value), float(position.gain)) == (-2.5, -225.0, 0.0)
+
+
+def test_every_event_has_one_debit_and_one_credit(spark):
+    txns = [txn(1, 1, "2024-01-01", 50.0, "DEBIT", reference_id="T1"), txn(2, 2, "2024-01-02", 50.0, "CREDIT", reference_id="T1"),
+            txn(3, 1, "2024-01-01", 9.0, "DEBIT", reference_id="T2", category=1), txn(4, 2, "2024-01-02", 8.0, "CREDIT", reference_id="T2"),
+            txn(5, 1, None, -7.0, "CREDIT", reference_id=" ", category=77), txn(6, 99, "2024-01-05", 1.0, "DEBIT", reference_id=" "),
+            *[txn(i, 1, "2024-02-01", 4.0, side, reference_id="T3") for i, side in ((7, "DEBIT"), (8, "CREDIT"), (9, "CREDIT"))]]
+    bank = ledger(spark, txns=[*txns, txns[0]], accounts=[account(1, 1, "checking "), account(2, 1, "SAVINGS")],
+                  categories=[{"category_id": 1, "category_name": "Food", "category_type": "EXPENSE"}])
+    events: dict = {}
+    for row in journal(bank).collect():
+        events.setdefault(row.reference, []).append((row.txn_type, row.amount))
+    assert len(events) == 8 and all({side for side, _ in e} == {"DEBIT", "CREDIT"} and len(e) == 2 and e[0][1] == e[1][1]
+                                    for e in events.values())
+    books = {(r.month, r.book_type, r.book): (r.entries, float(r.debits), float(r.credits))
+             for r in double_entry_books(bank, new_run_dir(spark, "books-test")).collect()}
+    assert books["2024-01", "ACCOUNT", "CHECKING"] == (2, 59, 0) and books["2024-01", "CATEGORY", "Food"] == (1, 0, 9)
+    assert books[None, "CATEGORY", "UNKNOWN"] == (1, -7, 0) and sum(b[1] - b[2] for b in books.values()) == 0
