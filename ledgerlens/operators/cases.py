@@ -40,4 +40,5 @@ def fraud_cases(ledger: Ledger, as_of=None, gap_days: int = 7) -> DataFrame:
         F.min("_at").alias("first_at"), F.max("_at").alias("last_at"), F.sum("_flags").alias("flags"),
         F.count_distinct("account_id").alias("accounts"), F.min("_severity").alias("_severity"),
         F.coalesce(F.sum("_amount"), F.lit(0)).cast(BIG_MONEY).alias("amount")).select(
-        *key, "first_at", "last_at", "flags", "accounts", F.lit(SEVERITIES)[F.col("_severity").cast("int") - 1].alias("severity"), "amount")
+        *key, "first_at", "last_at", "flags", "accounts",
+        F.lit(SEVERITIES)[F.col("_severity").cast("int") - 1].alias("severity"), "amount")

@@ -49,4 +49,5 @@ def compromised_merchants(ledger: Ledger, days: int = 30) -> DataFrame:
     others = purchases.join(hit, "account_id", "left_anti").select("account_id", "merchant", F.lit(False).alias("victim"))
     pairs = victims.unionByName(others).groupBy("merchant", "account_id").agg(F.max("victim").alias("victim"))
     return pairs.groupBy("merchant").agg(F.count(F.lit(1)).alias("accounts"), F.count_if("victim").alias("victims")).select(
-        "merchant", "accounts", "victims", div_half_up("victims", "accounts", 4, precision=5).cast(DecimalType(5, 4)).alias("victim_share"))
+        "merchant", "accounts", "victims",
+        div_half_up("victims", "accounts", 4, precision=5).cast(DecimalType(5, 4)).alias("victim_share"))

@@ -32,7 +32,8 @@ def journal(ledger: Ledger) -> DataFrame:
               .where(completed_rows() & F.col("txn_type").isin("DEBIT", "CREDIT")).withColumn("amount", cents("amount")))
     debit = F.col("txn_type") == "DEBIT"
     pairs = (posted.where(F.trim("reference_id") != "").groupBy("reference_id")
-             .agg(F.count(F.lit(1)).alias("_n"), F.count_if(debit).alias("_debits"), F.min("amount").alias("_low"), F.max("amount").alias("_high"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if(debit).alias("_debits"),
+                  F.min("amount").alias("_low"), F.max("amount").alias("_high"))
              .where("_n = 2 AND _debits = 1 AND _low = _high").select(F.col("reference_id").alias("_pair")))
     named = (posted.join(pairs, F.col("reference_id") == F.col("_pair"), "left")
              .join(ledger.accounts.select("account_id", F.upper(F.trim("account_type")).alias("_account")), "account_id", "left")
