@@ -304,7 +304,7 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _block(found: Aligner, block: int, rows: list[int], numbers: list[np.ndarray]) -> pa.RecordBatch:
-    """Texts, given by the numbers of their words, with the words, links and pairs of ids that they hold, each numbered within the block."""
+    """Texts, given by the numbers of their words, with their words, links and pairs of ids numbered within the block."""
     digests = []
     for i, words in enumerate(numbers):
         parts = list(map(found.texts.__getitem__, words.tolist()))
