@@ -12,9 +12,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (analytics, cases, credit, fraud, holdings, market, merchants, model, quality, reports,
+from ledgerlens.operators import (analytics, backtest, cases, credit, fraud, holdings, market, merchants, model, quality, reports,
                                   statements, views)
-from ledgerlens.plans import books, dashboard, flags, ingest, market_run, merge, migrate, risk
+from ledgerlens.plans import books, dashboard, flags, ingest, market_run, merge, migrate, nightly, risk
+from ledgerlens.plans.io import write_and_read
 from ledgerlens.session import new_run_dir, prepare
 from ledgerlens.sources.ledger import Ledger, load_ledger
 
@@ -48,6 +49,16 @@ def credit_scores(spark: SparkSession, path: str) -> DataFrame:
     return credit.credit_scores(_ledger(spark, path))
 
 
+def score_backtest(spark: SparkSession, path: str) -> DataFrame:
+    """Past scores beside what followed; the share missed per grade is written beside the run and logged."""
+    out_dir = new_run_dir(spark, "score_backtest")
+    scores = backtest.score_backtest(_ledger(spark, path), out_dir)
+    report = write_and_read(backtest.missed_share_by_grade(scores), f"{out_dir}/missed_by_grade")
+    for row in report.collect():  # one row per grade
+        logging.getLogger("ledgerlens").info("grade %s: %s of %s instalments missed", row.credit_grade, row.missed_after, row.due_after)
+    return scores
+
+
 # fraud rules
 def large_transactions(spark: SparkSession, path: str) -> DataFrame:
     return fraud.large_transactions(_ledger(spark, path))
@@ -260,6 +271,10 @@ def investment_positions(spark: SparkSession, path: str) -> DataFrame:
     return holdings.investment_positions(_ledger(spark, path))
 
 
+def realised_gains(spark: SparkSession, path: str) -> DataFrame:
+    return holdings.realised_gains(_ledger(spark, path))
+
+
 # statements, and records of one person
 def account_statements(spark: SparkSession, path: str) -> DataFrame:
     return statements.account_statements(_ledger(spark, path))
@@ -346,5 +361,9 @@ def market_ingest(spark: SparkSession, path: str) -> DataFrame:
     return market_run.market_ingest(_ledger(spark, path), new_run_dir(spark, "market_ingest"))
 
 
+def nightly_run(spark: SparkSession, path: str) -> DataFrame:
+    return nightly.nightly_run(prepare(spark), path, new_run_dir(spark, "nightly_run"))
+
+
 def register_views(spark: SparkSession, path: str) -> DataFrame:
     return views.view_row_counts(_ledger(spark, path))
