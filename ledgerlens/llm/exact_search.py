@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-Every integer component is quantised to a cell, and a scan over the cells alone
-bounds each inner product from above. The exact vectors are then read in the
+Every integer component is quantised to a cell of one byte, and a scan over the
+cells alone bounds each inner product from above. The exact vectors are then read in the
 order of their bounds until no unread vector can reach the k-th best score, so
 the result is exact while most vectors are never read in full.
 
@@ -22,36 +22,69 @@ from ledgerlens.llm.vectors import matrix, usable, vector_rows
 CANDIDATE_BLOCK, QUERY_BLOCK = 16_384, 4_096
 #: Integer steps in a cell.
 CELL = 2
+#: Rows of cells that are widened at a time for the scan.
+SCAN_ROWS = 4_096
+
+
+def cell_file(vectors: np.ndarray, scale: int, cell: int = CELL) -> np.ndarray:
+    """The cell of every component of floor(scale * x), in the narrowest integers that hold them: one byte for unit vectors."""
+    cells = np.floor(np.floor(vectors * scale) / cell)
+    greatest = np.abs(cells).max(initial=0)
+    for kind in (np.int8, np.int16, np.int32):
+        if greatest <= np.iinfo(kind).max:
+            return cells.astype(kind)
+    return cells
+
+
+def upper_bounds(queries: np.ndarray, cells: np.ndarray, cell: int = CELL) -> np.ndarray:
+    """The greatest inner product that each query can have with any vector of the same cells.
+
+    Single precision serves where no sum of products can leave the integers that it holds exactly.
+    """
+    greatest = np.abs(queries).sum(axis=1).max(initial=0) * cell * (float(np.abs(cells.astype(np.float64)).max(initial=0)) + 1)
+    kind = np.float32 if greatest < 2**24 else np.float64
+    # a component lies in [cell * c, cell * c + cell - 1]
+    slack = ((cell - 1) * np.maximum(queries, 0).sum(axis=1)).astype(kind)[:, None]
+    wide, bounds = (queries * cell).astype(kind), np.empty((len(queries), len(cells)), kind)
+    for start in range(0, len(cells), SCAN_ROWS):
+        part = slice(start, start + SCAN_ROWS)
+        bounds[:, part] = wide @ cells[part].astype(kind).T + slack
+    return bounds
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
-                 cell: int = CELL) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query position, vector id, score) of each query's best ``k`` among ``vectors``, its own id left out.
+                 scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """(query position, vector id, score) of each query's best ``k`` among ``vectors``, its own id left out, and how many
+    exact vectors were read for that.
 
-    Equal scores go to the smaller id; ``ids`` ascend.
+    ``queries`` hold integers, ``vectors`` components as stored. Equal scores go to the smaller id; ``ids`` ascend.
     """
-    low = np.floor(vectors / cell) * cell  # the file of cells; a component lies in [low, low + cell - 1]
-    slack = (cell - 1) * np.maximum(queries, 0).sum(axis=1)
-    found = []
+    cells, found, reads = cell_file(vectors, scale), [], 0
     for start in range(0, len(queries), 256):
         part = slice(start, start + 256)
-        bound = queries[part] @ low.T + slack[part, None]
+        bound = upper_bounds(queries[part], cells)
         bound[query_ids[part, None] == ids[None, :]] = -np.inf
-        open_, read = np.arange(len(bound)), min(len(ids), 8 * k)
+        open_, read = np.arange(len(bound)), min(len(ids), 4 * k)
+        best_so_far = np.full((len(bound), 0), -np.inf), np.zeros((len(bound), 0), ids.dtype)
         while len(open_):
             rest = bound[open_]
             nearest = np.argpartition(-rest, read - 1, axis=1)[:, :read]
-            scores = np.einsum("qd,qrd->qr", queries[part][open_], vectors[nearest])
-            scores[np.isneginf(np.take_along_axis(rest, nearest, axis=1))] = -np.inf
-            order = np.lexsort([ids[nearest], -scores], axis=1)[:, :k]
-            best = np.take_along_axis(scores, order, axis=1)
+            unread = np.take_along_axis(rest, nearest, axis=1) > -np.inf
+            reads += int(unread.sum())
+            scores = np.einsum("qd,qrd->qr", queries[part][open_], np.floor(vectors[nearest] * scale))
+            scores = np.hstack([best_so_far[0], np.where(unread, scores, -np.inf)])
+            known = np.hstack([best_so_far[1], ids[nearest]])
+            order = np.lexsort([known, -scores], axis=1)[:, :k]
+            best, best_ids = np.take_along_axis(scores, order, axis=1), np.take_along_axis(known, order, axis=1)
             np.put_along_axis(rest, nearest, -np.inf, axis=1)
-            certain = rest.max(axis=1) < best[:, -1] if read < len(ids) else np.ones(len(open_), bool)
+            bound[open_] = rest  # what has been read is not read again
+            left = rest.max(axis=1)
+            certain = np.isneginf(left) | ((best.shape[1] == k) & (left < best[:, -1]))
             row, column = np.nonzero(np.isfinite(best) & certain[:, None])
-            found.append((start + open_[row], ids[np.take_along_axis(nearest, order, axis=1)[row, column]],
-                          best[row, column].astype(np.int64)))
-            open_, read = open_[~certain], min(len(ids), 4 * read)
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+            found.append((start + open_[row], best_ids[row, column], best[row, column].astype(np.int64)))
+            open_, best_so_far = open_[~certain], (best[~certain], best_ids[~certain])
+            read = min(len(ids), 2 * read)
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), reads
 
 
 def _search(k: int, scale: int):
@@ -61,8 +94,8 @@ def _search(k: int, scale: int):
         block = block.sort_values("vec_id", kind="stable")
         width = max(map(len, [*queries["vector"], *block["vector"]]))
         wanted = queries["vec_id"].to_numpy()
-        row, ids, scores = search_block(np.floor(matrix(queries["vector"], width) * scale), wanted,
-                                        np.floor(matrix(block["vector"], width) * scale), block["vec_id"].to_numpy(), k)
+        row, ids, scores, _ = search_block(np.floor(matrix(queries["vector"], width) * scale), wanted,
+                                           matrix(block["vector"], width), block["vec_id"].to_numpy(), k, scale)
         return pd.DataFrame({"query_id": wanted[row], "vec_id": ids, "score": scores})
     return search
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.components import connected_components
-from ledgerlens.llm.exact_search import exact_top_k
+from ledgerlens.llm.exact_search import cell_file, exact_top_k, search_block, upper_bounds
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.vector_duplicates import vector_duplicates
 
@@ -105,3 +105,22 @@ def test_exact_top_k_matches_a_full_scan(spark):
     few = table.where("vec_id < 3")
     assert exact_top_k(few, F.col("vec_id") == 0).count() == 2
     assert exact_top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("length", [1, 1000])
+def test_cells_are_compact_and_few_exact_vectors_are_read(length):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(6_000, 64))
+    vectors *= length / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[10:40] = vectors[7]  # ties
+    queries, query_ids = np.floor(64 * vectors[:300]), np.arange(300)
+    cells = cell_file(vectors, 64)
+    assert cells.dtype == (np.int8 if length == 1 else np.int16)
+    exact = queries @ np.floor(64 * vectors).T
+    assert (upper_bounds(queries, cells) >= exact).all()
+    exact[query_ids, query_ids] = -np.inf
+    row, ids, scores, reads = search_block(queries, query_ids, vectors, np.arange(6_000), 20, 64)
+    for q in range(300):
+        best = np.lexsort([np.arange(6_000), -exact[q]])[:20]
+        assert ids[row == q].tolist() == best.tolist() and scores[row == q].tolist() == exact[q, best].tolist()
+    assert reads < 0.1 * 300 * 6_000
