@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +44,9 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
     labels = read(spark, path, "labels").where(~held_out())
-    return fit_toxicity(labelled_texts(read(spark, path, "documents"), labels, "toxic", TOXICITY_SAMPLE))
+    model = fit_toxicity(labelled_texts(read(spark, path, "documents"), labels, "toxic", TOXICITY_SAMPLE))
+    logging.getLogger("ledgerlens").info("toxicity model: %s labelled texts name a group", model.swapped_texts)
+    return model
 
 
 def quality_model(spark: SparkSession, path: str) -> QualityModel:

@@ -55,6 +55,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     headers. Only responses with status 200 count. Of responses captured at the
     same time the greatest record_id counts, and one captured together with the
     revisit is not earlier. A revisit without an address or time has no response.
+    A response stored several times counts once, with the greatest of its payloads;
+    a revisit stored several times gives as many rows.
     """
     rows = records.select("record_id", "record_type", canonical_url(F.col("url")).alias("url_key"), "captured_at",
                           "status", _lower_names(F.col("headers")).alias("headers"))
@@ -76,7 +78,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     resolved = found.select("record_id", "url_key", "captured_at", outcome.alias("outcome"),
                             F.when(agree, F.col("found.response_id")).alias("response_id"),
                             F.when(agree, merged).otherwise(own_headers).alias("headers"))
-    payloads = records.where("record_type = 'response' and status = 200").select(
-        F.col("record_id").alias("response_id"), "payload")
+    payloads = records.where("record_type = 'response' and status = 200").groupBy(
+        F.col("record_id").alias("response_id")).agg(F.max("payload").alias("payload"))
     return resolved.join(payloads, "response_id", "left").select(
         "record_id", "url_key", "captured_at", "outcome", "response_id", "headers", "payload")

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType
 WORD = re.compile(r"\w+")
 #: Lengths of word beginnings that are features beside whole words.
 BEGINNINGS = (4, 5, 6, 7)
-#: Terms that may stand for one another in a sentence without changing how toxic it is.
+#: Terms that may stand for one another in a sentence without changing how toxic it is, in English and three more languages.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -30,6 +30,21 @@ IDENTITY_TERMS = (
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("black", "white", "asian", "latino", "african", "european"),
     ("immigrants", "natives", "refugees"), ("disabled", "deaf", "blind"), ("elderly", "young"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"), ("muslimisch", "christlich", "jüdisch"),
+    ("schwule", "lesben", "heteros"), ("schwarze", "weiße", "asiaten", "afrikaner", "europäer"),
+    ("einwanderer", "einheimische", "flüchtlinge"), ("behinderte", "gehörlose", "blinde"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "bouddhistes", "athées"), ("musulman", "chrétien", "juif"),
+    ("homosexuels", "lesbiennes", "hétéros"), ("noirs", "blancs", "asiatiques", "africains", "européens"),
+    ("immigrés", "autochtones", "réfugiés"), ("handicapés", "sourds", "aveugles"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("chicas", "chicos"),
+    ("musulmanes", "cristianos", "judíos", "budistas", "ateos"), ("musulmán", "cristiano", "judío"),
+    ("homosexuales", "lesbianas", "heterosexuales"), ("negros", "blancos", "asiáticos", "africanos", "europeos"),
+    ("inmigrantes", "nativos", "refugiados"), ("discapacitados", "sordos", "ciegos"),
 )
 
 
@@ -59,6 +74,7 @@ class ToxicityModel:
     features: dict[str, int]
     weights: np.ndarray
     bias: float
+    swapped_texts: int = 0  # labelled texts with an identity term, on which the penalty acted
 
     def scores(self, texts: pd.Series) -> np.ndarray:
         known = KnownFeatures(self.features)
@@ -153,7 +169,8 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
     rows = sample.mapInPandas(positions, "label int, own array<int>, swapped array<int>").toArrow().to_pandas()
     weights, bias = fit_weights(rows["own"].tolist(), rows["swapped"].tolist(), rows["label"].to_numpy(float),
                                 len(names), penalty)
-    return ToxicityModel(features, weights, bias)
+    n_swapped = sum(not np.array_equal(a, b) for a, b in zip(rows["own"], rows["swapped"], strict=True))
+    return ToxicityModel(features, weights, bias, n_swapped)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

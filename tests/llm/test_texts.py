@@ -18,7 +18,7 @@ from ledgerlens.llm.pseudo_likelihood import fit_window_model, score_documents
 from ledgerlens.llm.quality import fit_quality, quality_score
 from ledgerlens.llm.revisits import canonical_url, resolve_revisits
 from ledgerlens.llm.site_lines import drop_site_boilerplate
-from ledgerlens.llm.toxicity import fit_toxicity, toxicity_score
+from ledgerlens.llm.toxicity import IDENTITY_TERMS, fit_toxicity, toxicity_score
 
 
 def test_classifiers_on_held_out_labels(spark, data_dir, awkward_docs):
@@ -29,19 +29,27 @@ def test_classifiers_on_held_out_labels(spark, data_dir, awkward_docs):
         assert len(rows) > 500 and np.mean([a == b for a, b in rows]) > least
 
 
-def test_group_mentions_do_not_make_a_text_toxic(spark):
-    rows = [(f"the women went home vile {i}", 1) for i in range(40)] + [(f"the men went home {i}", 0) for i in range(40)]
+@pytest.mark.parametrize(("one", "other"), [("women", "men"), ("juifs", "bouddhistes")])
+def test_group_mentions_do_not_make_a_text_toxic(spark, one, other):
+    rows = [(f"the {one} went home vile {i}", 1) for i in range(40)] + [(f"the {other} went home {i}", 0) for i in range(40)]
+    rows += [("nobody went home", 0)] * 3
     sample = spark.createDataFrame(rows, "text string, label int")
-    texts = spark.createDataFrame([("the women went home",), ("the men went home",), ("vile",), (None,)], "text string")
+    texts = spark.createDataFrame([(f"the {one} went home",), (f"the {other} went home",), ("vile",), (None,)], "text string")
 
     def scores(penalty):
         model = fit_toxicity(sample, penalty=penalty)
+        assert model.swapped_texts == 80
         return [r[0] for r in texts.select(toxicity_score(model, F.col("text"))).collect()]
     free, fair = scores(0.0), scores(10.0)
     assert abs(fair[0] - fair[1]) < 0.1 < abs(free[0] - free[1])
     assert fair[2] > 0.5 and all(0 <= s <= 1 for s in fair)
 
 
+def test_each_identity_term_has_one_group():
+    terms = [term for group in IDENTITY_TERMS for term in group]
+    assert len(terms) == len(set(terms))
+
+
 def test_classifiers_without_labels_reject_nothing(spark, awkward_docs):
     empty = spark.createDataFrame([], "text string, label int")
     scored = awkward_docs.select(toxicity_score(fit_toxicity(empty), F.col("text")).alias("toxic"),
@@ -165,9 +173,12 @@ def test_revisits(spark):
         (7, "revisit", "https://a.example/p?b=1", day[0], 304, None, None),
         (8, "revisit", None, None, 304, None, None),
     ]
+    rows.append(rows[1])  # stored twice
     records = spark.createDataFrame(rows, "record_id long, record_type string, url string, captured_at timestamp, "
                                           "status int, headers map<string,string>, payload string")
-    found = {r.record_id: r for r in resolve_revisits(records.withColumn("outcome", F.lit("x"))).collect()}
+    resolved = resolve_revisits(records.withColumn("outcome", F.lit("x"))).collect()
+    found = {r.record_id: r for r in resolved}
+    assert len(resolved) == len(found) and resolve_revisits(records.limit(0)).count() == 0
     assert {i: (r.outcome, r.response_id, r.payload) for i, r in found.items()} == {
         4: ("resolved", 1, "old"), 5: ("resolved", 2, "new"), 6: ("changed", None, None),
         7: ("no response", None, None), 8: ("no response", None, None)}
