@@ -8,9 +8,11 @@ from ledgerlens.plans.io import write_and_read
 from ledgerlens.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_group: int | None = None) -> DataFrame:
     """Compute ``df`` once, keep it as Parquet below ``spark.checkpoint.dir`` and return the stored rows.
 
-    Later steps read the files, so a lost executor costs only its running tasks.
+    Later steps read the files, so a lost executor costs only its running tasks. Rows of many megabytes need few
+    ``rows_per_group``: a task that writes or reads the table holds a whole row group.
     """
-    return write_and_read(df, new_run_dir(df.sparkSession, name))
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    return write_and_read(df, new_run_dir(df.sparkSession, name), options=options)

@@ -324,17 +324,15 @@ def _block(found: Aligner, block: int, rows: list[int], numbers: list[np.ndarray
                                       schema=pa.schema(BLOCKS))
 
 
-def _scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of each block, with the corpus totals of their links' pairs."""
-    for batch in batches:
-        for i in range(len(batch)):
-            value = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
-            order = np.argsort(value["totals"].field("pair").to_numpy())
-            judged = np.column_stack([value["totals"].field(name).to_numpy()[order] for name in ("best", "total")])
-            by_word = _sums(judged[value["links"].to_numpy()], value["word_links"].to_numpy())
-            by_text = _sums(by_word[value["words"].to_numpy()], value["text_words"].to_numpy())
-            yield pa.RecordBatch.from_arrays([value["rows"], *(value[n] for n in SIZES), value["digests"],
-                                              *map(pa.array, by_text.T)], schema=pa.schema(SCORED))
+def _scored(block: pa.Table, totals: pa.Table) -> pa.Table:
+    """The texts of one block, with the corpus totals of their links' pairs."""
+    value = {name: block.column(name)[0].values for name in block.schema.names if name != "block"}
+    order = np.argsort(totals.column("pair").to_numpy())
+    judged = np.column_stack([totals.column(name).to_numpy()[order] for name in ("best", "total")])
+    by_word = _sums(judged[value["links"].to_numpy()], value["word_links"].to_numpy())
+    by_text = _sums(by_word[value["words"].to_numpy()], value["text_words"].to_numpy())
+    return pa.Table.from_arrays([value["rows"], *(value[n] for n in SIZES), value["digests"], *map(pa.array, by_text.T)],
+                                schema=pa.schema(SCORED))
 
 
 def link_totals(blocks: DataFrame, b_size: int) -> DataFrame:
@@ -344,8 +342,7 @@ def link_totals(blocks: DataFrame, b_size: int) -> DataFrame:
                     .withColumn("b_id", F.col("pair") % b_size), "pairs")
     most = totals.groupBy("b_id").agg(F.max("total").alias("most"))
     judged = totals.join(most, "b_id").select("pair", "total", (F.col("total") == F.col("most")).cast("long").alias("best"))
-    return pairs.select("block", "pair").join(judged, "pair").groupBy("block").agg(
-        F.collect_list(F.struct("pair", "total", "best")).alias("totals"))
+    return pairs.select(F.col("block").alias("in_block"), "pair").join(judged, "pair")
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -398,9 +395,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
 
     counted = spaced.where(~long).unionByName(
         ranges.join(changed, "row", "left_anti").select("row", F.expr("substring(text, 1, own)").alias("text")))
-    blocks = stored(counted.mapInArrow(blocks_of, spark_schema(BLOCKS)), "blocks")
+    blocks = stored(counted.mapInArrow(blocks_of, spark_schema(BLOCKS)), "blocks", rows_per_group=1)
     totals = link_totals(blocks, len(aligner(byte_level, pieces).b_size))
-    scored = blocks.drop("pairs", "counts").join(totals, "block").mapInArrow(_scored, spark_schema(SCORED))
+    # one block at a time: the totals of several would fill a task's memory
+    scored = (blocks.drop("pairs", "counts").groupBy("block").cogroup(totals.groupBy("in_block"))
+              .applyInArrow(_scored, spark_schema(SCORED)))
 
     sums = scored.groupBy("row").agg(F.max("groups_sha256").alias("groups_sha256"),
                                      *(F.sum(c).alias(c) for c in (*SIZES, "n_best", "count_sum")))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from functools import reduce
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -14,6 +15,7 @@ from ledgerlens.llm import fill_in_middle, token_alignment
 from ledgerlens.llm.byte_symbols import BYTE_SYMBOLS
 from ledgerlens.llm.jobs import tokenizer_file
 from ledgerlens.llm.ranked_merges import RankedMerges, encode_texts
+from ledgerlens.llm.storage import stored
 from ledgerlens.llm.word_numbers import WordNumbers
 
 TEXTS = ["", " \n ", "one Two", "one Two", "a ▁ b", "a\r\n b\r  c;\r\nd \x1c e\x1cf  g\t h  ", "ΑΣ İ é 😀 　　x y",
@@ -96,6 +98,16 @@ def test_alignment_equals_all_spans(spark, texts, monkeypatch):
     assert rows(token_alignment.align_tokens(some, *files)) == sorted(want, key=str)
 
 
+def test_large_rows_are_stored_and_scored_one_by_one(spark):
+    """However many blocks a task has, it holds one of them."""
+    blocks = spark.createDataFrame([(i, [1, 11, 12 + i], [5, 1, 3]) for i in range(6)], "block long, pairs array<int>, counts array<long>")
+    files = stored(blocks.coalesce(1), "large-rows", rows_per_group=1).inputFiles()
+    groups = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in files]
+    assert sum(g.num_row_groups for g in groups) == sum(g.num_rows for g in groups) == 6
+    totals = token_alignment.link_totals(blocks, 10).where("in_block = 3")
+    assert sorted(map(tuple, totals.select("pair", "total", "best").collect())) == [(1, 30, 1), (11, 6, 0), (15, 3, 1)]
+
+
 def test_joining_fragments_is_associative():
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     own = token_alignment.Aligner(*files)
