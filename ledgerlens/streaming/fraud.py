@@ -22,9 +22,11 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from ledgerlens.operators import fraud
 from ledgerlens.operators.common import completed_rows, month_of
+from ledgerlens.plans.io import write_and_read
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.ledger import Ledger, with_postings
 from ledgerlens.sources.schemas import TXNS
-from ledgerlens.streaming.sinks import append_batch
+from ledgerlens.streaming.sinks import append_batch, stored_batch
 
 #: Rows this close to a month's edge are stored with the neighbouring month too.
 BURST_MINUTES = 10
@@ -71,7 +73,7 @@ def start_fraud_screening(spark: SparkSession, landing: str, out_dir: str, files
     ledger = Ledger(spark=spark)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
-        arrived = by_month(batch).persist()
+        arrived = write_and_read(by_month(stored_batch(batch, spark)), new_run_dir(spark, "arrived"))
         touched = arrived.select("account_id", "month").distinct()
         months = [r.month for r in arrived.select("month").distinct().collect()]
 
@@ -85,7 +87,6 @@ def start_fraud_screening(spark: SparkSession, landing: str, out_dir: str, files
         append_batch(month_edges(arrived.where("own")), f"{out_dir}/month_edges", batch_id)
         append_batch(month_flags(ledger, stored(F.col("batch_id") <= batch_id).distinct()), f"{out_dir}/month_flags", batch_id)
         append_batch(touched, f"{out_dir}/screened_months", batch_id)
-        arrived.unpersist()
 
     return (rows.writeStream.foreachBatch(screen)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/fraud").trigger(**trigger).start())

@@ -3,6 +3,7 @@
 from ledgerlens.operators import fraud
 from ledgerlens.session import new_run_dir
 from ledgerlens.streaming.fraud import current_flags, start_fraud_screening
+from ledgerlens.streaming.sinks import stored_batch
 from tests.ledgers import account, customer, frame, ledger, txn
 
 
@@ -33,3 +34,17 @@ def test_flags_follow_late_postings(spark):
     assert {"SPENDING_EXCEEDS_INCOME||2|2024-03", "FOREIGN_TRANSACTION|6|2|"} <= first - second
     assert {f"VELOCITY_FRAUD|{i}|1|" for i in (1, 2, 3)} <= second - first
     assert {"LARGE_TRANSACTION|5|1|", "DORMANT_ACCOUNT_ACTIVITY|4|1|"} <= second - third
+
+
+def test_small_batches_run_adaptively(spark):
+    """Few rows make few tasks, whatever the number of shuffle partitions."""
+    base, parts = new_run_dir(spark, "adaptive-batch-test"), []
+    frame(spark, "txns", [txn(i, i, "2024-01-01", 1.0) for i in range(9)]).write.parquet(f"{base}/landing")
+
+    def count_parts(batch, _):
+        parts.append(stored_batch(batch, spark).groupBy("account_id").count().rdd.getNumPartitions())
+
+    rows = spark.readStream.schema(frame(spark, "txns", []).schema).parquet(f"{base}/landing")
+    rows.writeStream.foreachBatch(count_parts).option("checkpointLocation", f"{base}/progress").trigger(availableNow=True) \
+        .start().awaitTermination()
+    assert parts == [1]
