@@ -31,11 +31,15 @@ def journal(ledger: Ledger) -> DataFrame:
     posted = (ledger.postings_of("account_id", "category_id", "txn_date", "amount", "txn_type", "status", "reference_id")
               .where(completed_rows() & F.col("txn_type").isin("DEBIT", "CREDIT")).withColumn("amount", cents("amount")))
     debit = F.col("txn_type") == "DEBIT"
-    pairs = (posted.where(F.trim("reference_id") != "").groupBy("reference_id")
+    # postings without a reference have keys of their own, else they would all meet in one task
+    referenced = F.trim("reference_id") != ""
+    posted = posted.withColumn("_key", F.when(referenced, F.concat(F.lit("R"), "reference_id"))
+                               .otherwise(F.concat(F.lit("P"), F.col("transaction_id").cast("string"))))
+    pairs = (posted.where(referenced).groupBy("_key")
              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(debit).alias("_debits"),
                   F.min("amount").alias("_low"), F.max("amount").alias("_high"))
-             .where("_n = 2 AND _debits = 1 AND _low = _high").select(F.col("reference_id").alias("_pair")))
-    named = (posted.join(pairs, F.col("reference_id") == F.col("_pair"), "left")
+             .where("_n = 2 AND _debits = 1 AND _low = _high").select("_key", F.substring("_key", 2, 2**31 - 1).alias("_pair")))
+    named = (posted.join(pairs, "_key", "left")
              .join(ledger.accounts.select("account_id", F.upper(F.trim("account_type")).alias("_account")), "account_id", "left")
              .join(F.broadcast(ledger.categories.select("category_id", "category_name")), "category_id", "left"))
     own = _entry("ACCOUNT", "_account", F.col("txn_type"))

@@ -6,6 +6,9 @@ import re
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.plans import books
+from ledgerlens.session import prepare
+from ledgerlens.sources.ledger import load_ledger
 
 
 def executed_plan(df) -> str:
@@ -55,3 +58,13 @@ def test_busy_account_is_split(spark, data_dir):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_postings_without_reference_are_spread(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(books.journal(load_ledger(prepare(spark), f"{data_dir}/sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_key" in plan and "hashpartitioning(reference_id" not in plan
