@@ -68,3 +68,10 @@ def test_postings_without_reference_are_spread(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "hashpartitioning(_key" in plan and "hashpartitioning(reference_id" not in plan
+
+
+def test_a_task_reads_a_bounded_share(spark):
+    """A busy task has at most 16 MB of a table or a shuffle, whose rows are many times larger in memory."""
+    prepare(spark)
+    for size in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        assert spark.conf.get(f"spark.sql.{size}") == "16m"
