@@ -6,9 +6,10 @@ import re
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.plans import books
-from ledgerlens.session import prepare
+from ledgerlens.plans import books, nightly
+from ledgerlens.session import new_run_dir, prepare
 from ledgerlens.sources.ledger import load_ledger
+from tests.ledgers import frame
 
 
 def executed_plan(df) -> str:
@@ -75,3 +76,19 @@ def test_a_task_reads_a_bounded_share(spark):
     prepare(spark)
     for size in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
         assert spark.conf.get(f"spark.sql.{size}") == "16m"
+
+
+def test_nightly_stages_do_not_look_for_repeats_again(spark, monkeypatch):
+    seen = []
+
+    def stage(ledger, *_):
+        seen.append(ledger.postings_of("amount"))
+        return spark.range(1)
+
+    monkeypatch.setattr(nightly.ingest, "ledger_ingest", lambda *_: None)
+    monkeypatch.setattr(nightly, "_stored", lambda spark, folder, table: frame(spark, table, []))
+    for module, name in ((nightly.market_run, "market_ingest"), (nightly.risk, "risk_refresh"), (nightly.dashboard, "dashboard_refresh")):
+        monkeypatch.setattr(module, name, stage)
+    nightly.nightly_run(spark, "nowhere", new_run_dir(spark, "nightly-plan-test"))
+    assert len(seen) == 3
+    assert not any("Aggregate" in df._jdf.queryExecution().optimizedPlan().toString() for df in seen)
