@@ -4,6 +4,7 @@ windows over facts, filters and column pruning reaching the scan."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.plans import books, nightly
@@ -78,6 +79,19 @@ def test_a_task_reads_a_bounded_share(spark):
         assert spark.conf.get(f"spark.sql.{size}") == "16m"
 
 
+def test_a_large_shuffle_is_cut_into_more_tasks_than_the_session_names(spark):
+    """With the share scaled down to 1 MB, an aggregate of some 20 MB takes more tasks than ``spark.sql.shuffle.partitions``."""
+    prepare(spark)
+    named, share = int(spark.conf.get("spark.sql.shuffle.partitions")), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(share)
+    try:
+        spark.conf.set(share, "1m")
+        texts = spark.range(500_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).distinct()
+        assert texts.select(F.spark_partition_id().alias("task")).distinct().count() > 2 * named
+    finally:
+        spark.conf.set(share, before)
+
+
 def test_nightly_stages_do_not_look_for_repeats_again(spark, monkeypatch):
     seen = []
 
