@@ -18,8 +18,8 @@ UNITS = DecimalType(24, 12)
 
 def posted_trades(ledger: Ledger) -> DataFrame:
     """Every posted trade with its symbol, its customer and its exact quantity."""
-    priced = write_and_read(market.priced(ledger), new_run_dir(ledger.spark, "priced"))  # both kinds of trades post from one pass
-    posted = market.post_stock_trades(ledger, priced).unionByName(market.post_crypto_trades(ledger, priced))
+    priced = write_and_read(market.priced(ledger), new_run_dir(ledger.spark, "priced"))
+    posted = market.post_trades(ledger, priced)
     orders = priced.select("trade_id", "symbol", "side", F.col("quantity").try_cast(UNITS).alias("quantity"))
     return posted.select("trade_id", "account_id", "txn_date", "amount").join(orders, "trade_id").join(
         ledger.accounts.select("account_id", "customer_id"), "account_id")

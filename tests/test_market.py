@@ -130,3 +130,14 @@ def test_notes_precedence(feeds):
     assert notes[6] == "ZPH live spot: $41,000.10 USD"
     again = market.enrich_market_notes(feeds.with_tables(txns=market.with_market_notes(feeds).drop()))
     assert {r.transaction_id: r.market_notes for r in again.collect()} == notes
+
+
+def test_prices_are_taken_without_parsing_payloads_twice(spark):
+    whole = ledger(spark, instruments=INSTRUMENTS, raw_payloads=[
+        payload(1, "quote", "ABCX", "2024-01-01", QUOTE % ("90000.00", "2.00", "2.01%")), payload(2, "quote", "ABCX", "2024-01-02", "{"),
+        payload(3, "spot", "ZPH", "2024-01-01", '{"data": {"amount": "41000", "currency": "USD"}}'),
+        payload(4, "history", "ZPH", "2024-01-02", '{"data": {"prices": [{"time": "2024-01-01T00:00:00Z", "price": "40000"}]}}')])
+    points = market.price_points(whole)
+    assert sorted((r.feed, r.payload_id, int(r.price)) for r in points.collect()) == [("history", 4, 40000), ("quote", 1, 90000), ("spot", 3, 41000)]
+    plan = points._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "from_json" in line]
